@@ -2,30 +2,337 @@
 
 A source folder holds the three raw inputs as Parquet tables named
 ``journeys``, ``docking_stations`` and ``weather_docs``.  Each job reads what
-it needs, runs one plan and returns the resulting DataFrame (lazily where the
-job only reports; after writing where the job builds or loads tables).  Jobs
-that write put their tables below the lake root (``velolake.lake.root``, or a
-fresh folder below ``spark.checkpoint.dir``).
+it needs, runs one plan and returns the resulting DataFrame -- lazily where
+the job only reports, after writing where the job builds or loads tables.
+Jobs that write put their tables below the lake root (``velolake.lake.root``
+if set, else a fresh folder below ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.plans import reports
+from velolake import settings
+from velolake.plans import fleet, lake_build, network, profiling, quality, reports, sketches, staging, warehouse
 from velolake.plans.model import JourneyModel
+from velolake.schemas import STAR_SCHEMA
+from velolake.sources import lake, raw
 
 
 def _model(spark: SparkSession, source_dir: str) -> JourneyModel:
     return JourneyModel.from_source(spark, source_dir)
 
 
+# ---- staging and the lake build -------------------------------------------
+
+
+def stage_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed, cut-off journey lines with one row per rental id."""
+    return staging.stage_journeys(raw.read_journeys(spark, source_dir))
+
+
+def stage_journeys_multi_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging that accepts several start and end time layouts."""
+    return staging.stage_journeys_multi_format(raw.read_journeys(spark, source_dir))
+
+
+def build_station_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the station dimension to the lake and return it read back."""
+    return lake_build.build_station_dim(spark, raw.read_station_list(spark, source_dir), settings.lake_root(spark))
+
+
+def build_fact_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the journey fact table (partitioned by start year and month) and return it."""
+    return lake_build.build_fact_journeys(spark, raw.read_journeys(spark, source_dir), settings.lake_root(spark))
+
+
+def build_time_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact table, derive the time dimension from it, write and return it."""
+    root = settings.lake_root(spark)
+    lake_build.build_fact_journeys(spark, raw.read_journeys(spark, source_dir), root)
+    return lake_build.build_time_dim(spark, root)
+
+
+def build_journey_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write fact and station tables, derive distances from them, write and return them."""
+    root = settings.lake_root(spark)
+    lake_build.build_station_dim(spark, raw.read_station_list(spark, source_dir), root)
+    lake_build.build_fact_journeys(spark, raw.read_journeys(spark, source_dir), root)
+    return lake_build.build_journey_distances(spark, root)
+
+
+def build_weather_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten weather documents into the weather dimension, write and return it."""
+    return lake_build.build_weather_dim(spark, raw.read_weather_docs(spark, source_dir), settings.lake_root(spark))
+
+
+def _build_all(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    return lake_build.build_lake(
+        spark,
+        raw.read_journeys(spark, source_dir),
+        raw.read_station_list(spark, source_dir),
+        raw.read_weather_docs(spark, source_dir),
+        root,
+    )
+
+
+def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all five lake tables and report their row counts."""
+    return _build_all(spark, source_dir, settings.lake_root(spark))
+
+
+def _lake_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five tables as the lake build writes them, read back from a fresh lake."""
+    root = settings.lake_root(spark)
+    _build_all(spark, source_dir, root)
+    return {spec.name: lake.read_table(spark, spec, root) for spec in STAR_SCHEMA}
+
+
+# ---- warehouse and checks ---------------------------------------------------
+
+
+def validate_load_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of NOT NULL and 255-character limits per table, column and rule."""
+    return quality.load_violations(_lake_tables(spark, source_dir))
+
+
+def check_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each star-schema table and whether it is non-empty."""
+    return quality.record_counts(_lake_tables(spark, source_dir))
+
+
+def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total and distinct whole-row counts of each star-schema table."""
+    return quality.duplicate_rows(_lake_tables(spark, source_dir))
+
+
+def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each star-schema table repeats its documented primary key."""
+    return quality.duplicate_keys(_lake_tables(spark, source_dir))
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the lake, reset a fresh warehouse, validate and load it, then check it."""
+    tables = _lake_tables(spark, source_dir)
+    database = spark.conf.get(settings.WAREHOUSE_DB_CONF, None) or warehouse.DEFAULT_DATABASE
+    warehouse.reset_warehouse(spark, settings.fresh_dir(spark, "warehouse"), database)
+    return warehouse.load_warehouse(spark, tables, database)
+
+
+# ---- monthly, distance and weather reports ------------------------------------
+
+
 def rentals_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals over a minute and truncated mean minutes per month number."""
     return reports.rentals_per_month(_model(spark, source_dir).facts)
 
 
+def rentals_per_month_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rentals_per_month_exact(_model(spark, source_dir).facts)
+
+
+def rentals_per_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rentals_per_year_month(_model(spark, source_dir).facts)
+
+
 def distance_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean journey distance per month number and weather condition (month-and-day join)."""
     m = _model(spark, source_dir)
     return reports.distance_by_weather(m.located(), m.weather)
+
+
+def distance_by_weather_full_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return reports.distance_by_weather_full_date(m.located(), m.weather)
+
+
+def time_dim_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).time_dim(distinct=True)
+
+
+def time_dim_iso_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).time_dim(monday_first=True)
+
+
+def distances_zero_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).distances(same_point_km=0.0)
+
+
+def journeys_with_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.journeys_with_distance(_model(spark, source_dir).located())
+
+
+def journeys_with_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return reports.journeys_with_weather(m.facts, m.weather)
+
+
+def rentals_by_hour_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rentals_by_hour_weekday(_model(spark, source_dir).time_dim())
+
+
+def rentals_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rentals_per_day(_model(spark, source_dir).facts)
+
+
+def daily_rentals_with_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return reports.daily_rentals_with_weather(m.facts, m.weather)
+
+
+def rentals_by_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return reports.rentals_by_conditions(m.facts, m.weather)
+
+
+def rentals_by_temperature_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rentals_by_temperature_band(daily_rentals_with_weather(spark, source_dir))
+
+
+def weather_demand_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weather_demand_correlation(daily_rentals_with_weather(spark, source_dir))
+
+
+def weekday_weekend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weekday_weekend_by_month(_model(spark, source_dir).facts)
+
+
+def rolling_7day_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rolling_7day_rentals(rentals_per_day(spark, source_dir))
+
+
+def month_over_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.month_over_month_change(_model(spark, source_dir).facts)
+
+
+def duration_band_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duration_band_by_month(_model(spark, source_dir).facts)
+
+
+def weather_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weather_monthly_summary(_model(spark, source_dir).weather)
+
+
+def monthly_distance_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_distance_totals(_model(spark, source_dir).distances())
+
+
+def average_speed_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.average_speed_by_month(_model(spark, source_dir).located())
+
+
+# ---- stations and network -----------------------------------------------------
+
+
+def station_pair_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_pair_distances(_model(spark, source_dir).stations)
+
+
+def station_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_flows(_model(spark, source_dir).facts)
+
+
+def station_daily_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_daily_net_flow(_model(spark, source_dir).facts)
+
+
+def route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.route_counts(_model(spark, source_dir).facts)
+
+
+def round_trip_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.round_trip_share_by_month(_model(spark, source_dir).facts)
+
+
+def station_share_of_starts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_share_of_starts(_model(spark, source_dir).facts)
+
+
+def station_dock_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.station_dock_utilisation(m.facts, m.stations)
+
+
+def station_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.station_activity_span(m.facts, m.stations)
+
+
+def peak_hour_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.peak_hour_by_station(_model(spark, source_dir).facts)
+
+
+def unknown_station_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.unknown_station_references(m.facts, m.stations)
+
+
+def station_dim_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.station_dim_conflicts(_model(spark, source_dir).stations)
+
+
+def station_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.station_name_drift(m.journey_lines, m.stations)
+
+
+# ---- fleet --------------------------------------------------------------------
+
+
+def bike_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.bike_usage(_model(spark, source_dir).located())
+
+
+def bike_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.bike_relocations(_model(spark, source_dir).facts)
+
+
+def bike_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.bike_idle_gaps(_model(spark, source_dir).facts)
+
+
+# ---- profiles of the inputs -----------------------------------------------------
+
+
+def quarantine_rejected_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.quarantine_rejected_journeys(raw.read_journeys(spark, source_dir))
+
+
+def journey_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.journey_key_conflicts(raw.read_journeys(spark, source_dir))
+
+
+def duration_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duration_mismatch(_model(spark, source_dir).facts)
+
+
+def source_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.source_file_profile(raw.read_journeys(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.late_arrival_report(raw.read_journeys(spark, source_dir))
+
+
+def weather_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return profiling.weather_coverage_gaps(m.facts, m.weather)
+
+
+def weather_day_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.weather_day_conflicts(_model(spark, source_dir).weather)
+
+
+# ---- approximate aggregates ---------------------------------------------------------
+
+
+def approx_distinct_bikes_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_bikes_per_month(_model(spark, source_dir).facts)
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(_model(spark, source_dir).facts)
+
+
+def approx_distinct_routes_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_routes_per_station(_model(spark, source_dir).facts)
