@@ -38,21 +38,25 @@ def first_per_key(
 ) -> DataFrame:
     """One row per key: the first by ``order`` (ascending, NULLs last).
 
-    ``descending[i]`` sorts the i-th (numeric or timestamp-as-number) order
-    column largest first instead.  Remaining ties are broken by every other
-    column, so equal candidates yield the same row every run.
+    ``descending[i]`` sorts the i-th (numeric) order column largest first
+    instead.  Remaining ties are broken by every other column, so equal
+    candidates yield the same row every run.  Order columns given by name are
+    read back from the sort key itself, so the aggregation buffer carries
+    each value once.
     """
     keys = [key] if isinstance(key, str) else list(key)
     descending = list(descending) if descending is not None else [False] * len(order)
-    payload = [c for c in df.columns if c not in keys]
+    from_order = {
+        c: f"_v{i}" for i, c in enumerate(order) if isinstance(c, str) and not descending[i] and c not in keys
+    }
+    rest = [c for c in df.columns if c not in keys and c not in from_order]
     best = F.min(
         F.struct(
             *_sort_fields(order, descending),
-            *[F.col(c).isNull().alias(f"_pn{j}") for j, c in enumerate(payload)],
-            *[F.col(c).alias(f"_p{j}") for j, c in enumerate(payload)],
+            *[F.col(c).isNull().alias(f"_pn{j}") for j, c in enumerate(rest)],
+            *[F.col(c).alias(f"_p{j}") for j, c in enumerate(rest)],
         )
     ).alias("_best")
+    fields = {**from_order, **{c: f"_p{j}" for j, c in enumerate(rest)}}
     chosen = df.groupBy(*keys).agg(best)
-    return chosen.select(*keys, *[F.col(f"_best._p{j}").alias(c) for j, c in enumerate(payload)]).select(
-        *df.columns
-    )
+    return chosen.select(*[F.col(c) if c in keys else F.col(f"_best.{fields[c]}").alias(c) for c in df.columns])
