@@ -336,3 +336,29 @@ def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_distinct_routes_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_distinct_routes_per_station(_model(spark, source_dir).facts)
+
+
+# ---- network and demand models ----------------------------------------------------
+
+
+def station_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of each station in the network of journeys between stations."""
+    from velolake.plans import pagerank
+
+    return pagerank.station_pagerank(_model(spark, source_dir).facts)
+
+
+def daily_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily journeys predicted from weather and calendar, with a time-ordered hold-out."""
+    from velolake.plans import demand
+
+    m = _model(spark, source_dir)
+    return demand.daily_demand_model(m.facts, m.weather)
+
+
+def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly departures per station forecast from past journeys and weather."""
+    from velolake.plans import demand
+
+    m = _model(spark, source_dir)
+    return demand.station_demand_forecast(m.facts, m.weather)
