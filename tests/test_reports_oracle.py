@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL over the smallest tables and the odd tables."""
+"""Every report with reference SQL, compared with DuckDB over the smallest and the odd tables."""
 
 from __future__ import annotations
 
@@ -6,16 +6,13 @@ import pytest
 
 from tests.oracle import assert_same
 from velolake import jobs
-from velolake.plans import reference_sql as sql
+from velolake.plans.reference_sql import BY_QUERY
 
-CASES = [
-    ("rentals_per_month", sql.RENTALS_PER_MONTH_SQL),
-    ("distance_by_weather", sql.DISTANCE_BY_WEATHER_SQL),
-]
+NAMES = sorted(BY_QUERY)
 
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
-@pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder, name, statement):
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, request, folder, name):
     source = request.getfixturevalue(folder)
-    assert_same(getattr(jobs, name)(spark, source), source, statement)
+    assert_same(getattr(jobs, name)(spark, source), source, BY_QUERY[name])

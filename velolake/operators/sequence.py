@@ -8,6 +8,11 @@ finds each row's predecessor; the first row of a partition takes the last row
 of the nearest earlier non-empty partition, found from a per-partition
 summary that holds one row per partition (bounded by the partition count,
 not by the data).
+
+Range bounds come from sampling, so two evaluations of the same range
+partitioning may cut differently.  The partitioned rows are therefore
+checkpointed once (to the shared checkpoint folder) and both the window and
+the summary read that one copy, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.settings import ensure_checkpoint_dir
+
 
 def _sort_struct_fields(cols: Sequence[str]) -> list[Column]:
     fields: list[Column] = []
@@ -40,7 +47,8 @@ def with_previous(
     n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
     sort_cols = [key, *order]
     ordering = [F.col(c).asc_nulls_last() for c in sort_cols]
-    ranged = df.repartitionByRange(n, *ordering).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *ordering).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
     within = Window.partitionBy("_pid").orderBy(*ordering)
     tracked = list(dict.fromkeys([key, *carry]))
