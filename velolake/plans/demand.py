@@ -95,20 +95,30 @@ def daily_demand_model(facts: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def station_hour_features(facts: DataFrame, weather: DataFrame) -> DataFrame:
-    """Departures per (station, start hour) with calendar, weather and the station's usual rate."""
-    hourly = (
-        facts.where(F.col("start_station_id").isNotNull())
-        .groupBy("start_station_id", F.date_trunc("hour", "rental_start_date").alias("window_start"))
-        .agg(F.count(F.lit(1)).cast("double").alias("departures"))
-        .withColumn("date", F.to_date("window_start"))
+    """Departures per station and start hour, zeros included, with calendar and weather.
+
+    The grid is every hour of each day on which a station had departures (a
+    fixed 24-fold expansion of the active station-days), so quiet hours enter
+    the training data as zeros and the model learns the daily profile.
+    """
+    starts = facts.where(F.col("start_station_id").isNotNull() & F.col("rental_start_date").isNotNull())
+    hourly = starts.groupBy(
+        "start_station_id", F.date_trunc("hour", "rental_start_date").alias("window_start")
+    ).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    station_days = starts.select("start_station_id", F.to_date("rental_start_date").alias("date")).distinct()
+    grid = station_days.select(
+        "start_station_id", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    ).withColumn("window_start", F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz")))
+    counts = grid.join(hourly, ["start_station_id", "window_start"], "left").withColumn(
+        "departures", F.coalesce(F.col("_n"), F.lit(0.0))
     )
     w = bounded_broadcast(daily_weather(weather))
-    return hourly.join(w, "date", "left").select(
+    return counts.join(w, "date", "left").select(
         "start_station_id",
         "window_start",
         "date",
         "departures",
-        F.hour("window_start").alias("hour"),
+        "hour",
         *_calendar("date"),
         *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in ("temp", "precip", "wind")],
     )
