@@ -98,3 +98,22 @@ def test_models_beat_the_mean(spark, tiny, name):
     mean_err = test.agg(F.avg((F.col(label) - F.lit(train_mean)) ** 2)).first()[0]
     assert test.count() > 0
     assert model_err < mean_err
+
+
+def test_reports_from_stored_tables_equal_lazy_reports(spark, tiny):
+    from velolake.plans import lake_build, reports
+    from velolake.schemas import DIM_DAILY_WEATHER, DIM_JOURNEY_DISTANCES, FACT_JOURNEYS
+    from velolake.sources import lake
+
+    root = settings.fresh_dir(spark, "lake-test")
+    lake_build.build_lake(
+        spark, raw.read_journeys(spark, tiny), raw.read_station_list(spark, tiny), raw.read_weather_docs(spark, tiny), root
+    )
+    facts = lake.read_table(spark, FACT_JOURNEYS, root)
+    stored = reports.distance_by_weather(
+        reports.attach_distances(facts, lake.read_table(spark, DIM_JOURNEY_DISTANCES, root)),
+        lake.read_table(spark, DIM_DAILY_WEATHER, root),
+    ).collect()
+    m = JourneyModel.from_source(spark, tiny)
+    assert stored == reports.distance_by_weather(m.located(), m.weather).collect()
+    assert reports.rentals_per_month(facts).collect() == reports.rentals_per_month(m.facts).collect()

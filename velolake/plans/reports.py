@@ -311,3 +311,14 @@ def average_speed_by_month(located: DataFrame) -> DataFrame:
             "avg_speed_kmh"
         ),
     )
+
+
+def attach_distances(facts: DataFrame, distances: DataFrame) -> DataFrame:
+    """Fact rows with ``journey_distance_km`` from a stored distance table (left join on rental_id).
+
+    For stored tables, where distances live in their own table.  When both
+    tables are bucketed on ``rental_id`` with the same bucket count (as the
+    warehouse tables are), Spark joins them bucket by bucket without a shuffle.
+    """
+    d = distances.select(F.col("rental_id").alias("_d_id"), "journey_distance_km")
+    return facts.join(d, facts["rental_id"] == d["_d_id"], "left").drop("_d_id")

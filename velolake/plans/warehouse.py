@@ -20,6 +20,8 @@ from velolake.plans.quality import _total_and_distinct, _violation, constraint_r
 from velolake.schemas import STAR_SCHEMA, TABLES
 
 DEFAULT_DATABASE = "velolake_warehouse"
+# Buckets of the rental_id-bucketed warehouse tables (fact and distances).
+RENTAL_BUCKETS = 64
 
 
 def qualified(database: str, table: str) -> str:
@@ -31,9 +33,10 @@ def reset_warehouse(spark: SparkSession, location: str, database: str = DEFAULT_
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for spec in STAR_SCHEMA:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, spec.name)}")
+        bucketing = f"CLUSTERED BY ({spec.bucket_by}) INTO {RENTAL_BUCKETS} BUCKETS " if spec.bucket_by else ""
         spark.sql(
             f"CREATE TABLE {qualified(database, spec.name)} ({spec.ddl_columns()}) "
-            f"USING parquet LOCATION '{location.rstrip('/')}/{spec.name}'"
+            f"USING parquet {bucketing}LOCATION '{location.rstrip('/')}/{spec.name}'"
         )
     return list_tables(spark, database)
 

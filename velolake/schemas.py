@@ -38,6 +38,9 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     key: str | None = None
     replicated: bool = False
+    # Warehouse tables that are joined on rental_id are bucketed on it, so the
+    # join reads matching buckets side by side instead of shuffling both.
+    bucket_by: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -73,6 +76,7 @@ FACT_JOURNEYS = TableSpec(
     ),
     partition_by=("rental_start_year", "rental_start_month"),
     key="rental_id",
+    bucket_by="rental_id",
 )
 
 DIM_DOCKING_STATIONS = TableSpec(
@@ -124,6 +128,7 @@ DIM_JOURNEY_DISTANCES = TableSpec(
     ),
     partition_by=("rental_start_year", "rental_start_month"),
     key="rental_id",
+    bucket_by="rental_id",
 )
 
 DIM_DAILY_WEATHER = TableSpec(
