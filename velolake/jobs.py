@@ -13,7 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake import settings
-from velolake.plans import fleet, lake_build, network, profiling, quality, reports, sketches, staging, warehouse
+from velolake.plans import (
+    fleet,
+    lake_build,
+    network,
+    profiling,
+    quality,
+    rebalancing,
+    reports,
+    sketches,
+    staging,
+    warehouse,
+)
 from velolake.plans.model import JourneyModel
 from velolake.schemas import STAR_SCHEMA
 from velolake.sources import lake, raw
@@ -271,6 +282,12 @@ def station_dim_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.station_dim_conflicts(_model(spark, source_dir).stations)
 
 
+def station_rebalancing_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and day: running dock level range against docks, and the moves it needs."""
+    m = _model(spark, source_dir)
+    return rebalancing.station_rebalancing_needs(m.facts, m.stations)
+
+
 def station_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _model(spark, source_dir)
     return network.station_name_drift(m.journey_lines, m.stations)

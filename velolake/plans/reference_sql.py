@@ -664,6 +664,50 @@ FROM {LAKE_RELATIONS[t][0]}"""
 
 
 # Query name -> reference statement, for every report whose result SQL can state.
+STATION_REBALANCING_NEEDS_SQL = with_ctes(
+    STAGED_FACTS_CTE,
+    """
+rebalance_events AS (
+  SELECT start_station_id AS station_id, rental_start_date AS event_at, -1 AS delta FROM facts
+  UNION ALL SELECT end_station_id, rental_end_date, 1 FROM facts
+),
+rebalance_minutes AS (
+  SELECT station_id, CAST(event_at AS DATE) AS flow_date, date_trunc('minute', event_at) AS minute,
+    count(*) FILTER (WHERE delta < 0) AS departures, count(*) FILTER (WHERE delta > 0) AS arrivals,
+    CAST(sum(delta) AS BIGINT) AS net
+  FROM rebalance_events WHERE station_id > 0 AND event_at IS NOT NULL GROUP BY 1, 2, 3
+),
+rebalance_levels AS (
+  SELECT *, sum(net) OVER (PARTITION BY station_id, flow_date ORDER BY minute) AS level FROM rebalance_minutes
+),
+rebalance_docks AS (
+  SELECT docking_station_id, max(docking_points) AS docking_points FROM docking_stations
+  WHERE docking_station_id IS NOT NULL GROUP BY 1
+),
+rebalance_days AS (
+  SELECT l.station_id, l.flow_date, CAST(sum(l.departures) AS BIGINT) AS departures,
+    CAST(sum(l.arrivals) AS BIGINT) AS arrivals, CAST(sum(l.net) AS BIGINT) AS net_inflow,
+    CAST(least(min(l.level), 0) AS BIGINT) AS lowest_level, CAST(greatest(max(l.level), 0) AS BIGINT) AS highest_level,
+    d.docking_points, list(l.net ORDER BY l.minute) AS steps, CAST(coalesce(d.docking_points, 0) AS BIGINT) AS cap
+  FROM rebalance_levels l LEFT JOIN rebalance_docks d ON l.station_id = d.docking_station_id
+  GROUP BY l.station_id, l.flow_date, d.docking_points
+)""",
+    query="""
+SELECT station_id, flow_date, departures, arrivals, net_inflow, lowest_level, highest_level,
+  CAST(docking_points AS INTEGER) AS docking_points,
+  CASE WHEN docking_points >= 0 THEN list_reduce(steps, lambda acc, x:
+    CASE WHEN acc.hi < -(acc.level + x) THEN
+      {'level': acc.level + x, 'lo': -(acc.level + x), 'hi': -(acc.level + x),
+       'moves': acc.moves + (-(acc.level + x) - acc.hi)}
+    WHEN acc.lo > cap - (acc.level + x) THEN
+      {'level': acc.level + x, 'lo': cap - (acc.level + x), 'hi': cap - (acc.level + x),
+       'moves': acc.moves + (acc.lo - (cap - (acc.level + x)))}
+    ELSE {'level': acc.level + x, 'lo': greatest(acc.lo, -(acc.level + x)), 'hi': least(acc.hi, cap - (acc.level + x)),
+          'moves': acc.moves} END,
+    {'level': 0::BIGINT, 'lo': 0::BIGINT, 'hi': cap, 'moves': 0::BIGINT}).moves END AS moves_needed
+FROM rebalance_days""",
+)
+
 BY_QUERY = {
     "build_station_dim": STATION_DIM_SQL,
     "stage_journeys": STAGE_JOURNEYS_SQL,
@@ -718,4 +762,5 @@ BY_QUERY = {
     "station_activity_span": STATION_ACTIVITY_SPAN_SQL,
     "peak_hour_by_station": PEAK_HOUR_BY_STATION_SQL,
     "duration_band_by_month": DURATION_BAND_BY_MONTH_SQL,
+    "station_rebalancing_needs": STATION_REBALANCING_NEEDS_SQL,
 }
