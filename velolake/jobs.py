@@ -373,6 +373,14 @@ def daily_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.daily_demand_model(m.facts, m.weather)
 
 
+def weather_adjusted_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly journeys with the fitted weather effect removed, to separate growth from weather."""
+    from velolake.plans import demand
+
+    m = _model(spark, source_dir)
+    return demand.weather_adjusted_monthly_trend(m.facts, m.weather)
+
+
 def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly departures per station forecast from past journeys and weather."""
     from velolake.plans import demand

@@ -155,3 +155,87 @@ def station_demand_forecast(facts: DataFrame, weather: DataFrame) -> DataFrame:
         F.col("prediction").alias("forecast_departures"),
         "split",
     )
+
+
+# Weather measures whose effect the monthly trend removes.
+WEATHER_TERMS = ("temp", "precip", "wind", "rain", "snow")
+
+
+def _daily_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    daily = rentals_per_day(facts).where(F.col("rental_date").isNotNull()).select("rental_date", "rentals")
+    w = bounded_broadcast(daily_weather(weather))
+    return daily.join(w, daily["rental_date"] == w["date"], "left").select(
+        "rental_date",
+        F.col("rentals").cast("double").alias("rentals"),
+        F.dayofweek("rental_date").cast("double").alias("weekday"),
+        *[F.col(c).cast("double").alias(c) for c in WEATHER_TERMS],
+    )
+
+
+def weather_effects(daily: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Least-squares weather coefficients and the fitted days' mean of each measure.
+
+    Daily journeys are regressed on an intercept, a linear trend (days since
+    the first day), one indicator per weekday (all but the first present one)
+    and the weather measures, over the days that report every measure.
+    Measures without variation on those days are left out (their effect is
+    nil).  The fit is exact ordinary least squares (normal equations, no
+    regularisation) over one row per day.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    complete = daily.where(~F.greatest(*[F.col(c).isNull() for c in WEATHER_TERMS]))
+    first = complete.agg(F.min("rental_date")).first()[0]
+    if first is None:
+        return {}, {}
+    complete = complete.withColumn("trend", F.datediff("rental_date", F.lit(first)).cast("double"))
+    spread = complete.agg(
+        *[F.stddev_pop(c).alias(f"sd_{c}") for c in WEATHER_TERMS],
+        *[F.avg(c).alias(f"mean_{c}") for c in WEATHER_TERMS],
+        F.sort_array(F.collect_set("weekday")).alias("weekdays"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    terms = [c for c in WEATHER_TERMS if (spread[f"sd_{c}"] or 0.0) > 0.0]
+    indicators = [f"_wd{int(d)}" for d in spread["weekdays"][1:]]
+    if not terms or spread["n"] <= len(terms) + len(indicators) + 2:
+        return {}, {}
+    fit_rows = complete.withColumns(
+        {name: (F.col("weekday") == float(name[3:])).cast("double") for name in indicators}
+    )
+    fit_rows = VectorAssembler(inputCols=["trend", *indicators, *terms], outputCol="features").transform(fit_rows)
+    model = LinearRegression(
+        labelCol="rentals", featuresCol="features", solver="normal", regParam=0.0, standardization=False
+    ).fit(fit_rows)
+    coefficients = model.coefficients.toArray()[-len(terms):]
+    return (
+        {c: float(b) for c, b in zip(terms, coefficients)},
+        {c: float(spread[f"mean_{c}"]) for c in terms},
+    )
+
+
+def weather_adjusted_monthly_trend(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per start month: journeys, the summed weather effect and journeys with it removed.
+
+    A day's weather effect is the fitted change in journeys from its weather
+    differing from the average weather of the fitted days; a day without a
+    reported measure takes that measure's average (no effect from it).
+    Subtracting the effect leaves the growth and calendar pattern as if every
+    day had had average weather.
+    """
+    # One row per day, read by the fit several times: keep it rather than re-stage the journeys.
+    daily = _daily_with_weather(facts, weather).persist()
+    betas, means = weather_effects(daily)
+    effect = F.lit(0.0)
+    for c, b in betas.items():
+        effect = effect + F.lit(b) * (F.coalesce(F.col(c), F.lit(means[c])) - F.lit(means[c]))
+    return (
+        daily.withColumn("_effect", effect)
+        .groupBy(F.year("rental_date").alias("rental_start_year"), F.month("rental_date").alias("rental_start_month"))
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("rentals").cast("long").alias("rentals"),
+            F.sum("_effect").alias("weather_effect"),
+            (F.sum("rentals") - F.sum("_effect")).alias("weather_adjusted_rentals"),
+        )
+    )
