@@ -83,7 +83,7 @@ def _fit_predict(features: DataFrame, date_col: str, label: str, categorical: li
 def daily_demand_model(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Per day: actual journeys, the model's prediction and whether the day was trained on."""
     scored = _fit_predict(
-        daily_demand_features(facts, weather),
+        daily_demand_features(facts, weather).persist(),
         "rental_date",
         "rentals",
         categorical=["weekday", "month"],
@@ -131,7 +131,10 @@ def station_demand_forecast(facts: DataFrame, weather: DataFrame) -> DataFrame:
     the training period (a per-station aggregate joined back), so the model
     scales to many stations without one feature per station.
     """
-    feats = station_hour_features(facts, weather)
+    # The grid is bounded by stations x days x 24 and read by the split, the
+    # per-station rates, the encoder fit, the trees and the scoring: keep it
+    # rather than re-stage the journeys for each pass.
+    feats = station_hour_features(facts, weather).persist()
     split = F.lit(_split_date(feats, "date"))
     train_rate = (
         feats.where(F.col("date") <= split)
