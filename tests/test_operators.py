@@ -93,3 +93,23 @@ def test_pagerank_matches_power_iteration(spark):
     for n in nodes:
         assert abs(got[n] - r[idx[n]]) <= 1e-4 * r[idx[n]]
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_rows_matching_batch_ids_keeps_every_possible_match(spark):
+    from velolake.plans.incremental import rows_matching_batch_ids
+
+    table = spark.createDataFrame([(i,) for i in [None, 1, 5, 9, 12, 40, 41, 100]], "rental_id int")
+    cases = [
+        ([9, 40, 11], {9, 12, 40}),
+        ([None, 41], {None, 41}),  # NULL is one rental id and matches NULL
+        ([None], {None}),
+        ([200, 300], set()),
+    ]
+    for batch_ids, want in cases:
+        batch = spark.createDataFrame([(i,) for i in batch_ids], "rental_id long")
+        got = {r[0] for r in rows_matching_batch_ids(table, batch).collect()}
+        assert got == want, (batch_ids, got)
+        matched = {i for i in batch_ids} & {r[0] for r in table.collect()}
+        assert matched <= got
+    empty = spark.createDataFrame([], "rental_id long")
+    assert rows_matching_batch_ids(table, empty).count() == 0

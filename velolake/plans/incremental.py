@@ -35,12 +35,35 @@ def _keys(df: DataFrame, alias: str) -> DataFrame:
     return df.select(F.col("rental_id").alias(alias))
 
 
+def rows_matching_batch_ids(table: DataFrame, batch_lines: DataFrame) -> DataFrame:
+    """The table's rows whose rental id can equal one of the batch's ids.
+
+    Those are the ids within the batch's smallest and largest id, plus NULL
+    ids when the batch has any.  The bounds are computed once from the raw
+    batch (a small scan) and applied as literal filters, which reach the
+    Parquet scan: row groups whose id statistics lie outside the range are
+    skipped, so matching a batch against a large table reads roughly the
+    part of the table near the batch's ids, not every id it holds.
+    """
+    bounds = batch_lines.agg(
+        F.min("rental_id").alias("lo"),
+        F.max("rental_id").alias("hi"),
+        F.count_if(F.col("rental_id").isNull()).alias("nulls"),
+    ).first()
+    keep = F.lit(False)
+    if bounds["lo"] is not None:
+        keep = F.col("rental_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    if bounds["nulls"]:
+        keep = keep | F.col("rental_id").isNull()
+    return table.where(keep)
+
+
 def append_new_journeys(
     spark: SparkSession, lake_root: str, batch_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Append the batch's staged rentals whose id the fact table lacks; return the table."""
     staged = stage_journeys(batch_lines, cutoff)
-    held = _keys(lake.read_table(spark, FACT_JOURNEYS, lake_root), "_held")
+    held = _keys(rows_matching_batch_ids(lake.read_table(spark, FACT_JOURNEYS, lake_root), batch_lines), "_held")
     new = staged.join(held, staged["rental_id"].eqNullSafe(held["_held"]), "left_anti")
     lake.write_table(new, FACT_JOURNEYS, lake_root, mode="append")
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
@@ -81,7 +104,7 @@ def upsert_corrected_journeys(
     incoming = latest_delivered(batch_lines, cutoff)
     existing = lake.read_table(spark, FACT_JOURNEYS, lake_root)
     incoming_keys = _keys(incoming, "_in")
-    replaced_months = existing.join(
+    replaced_months = rows_matching_batch_ids(existing, batch_lines).join(
         incoming_keys, existing["rental_id"].eqNullSafe(incoming_keys["_in"]), "left_semi"
     ).select(*MONTH)
     affected = bounded_broadcast(replaced_months.unionByName(incoming.select(*MONTH)).distinct())

@@ -4,7 +4,8 @@
 order they landed (modification time), a bounded number per micro-batch.
 Each micro-batch is parsed and cut off like the batch staging, keeps per
 rental id its earliest-arriving line (ties by the staging order), drops
-rentals the fact table already holds and appends the rest.  Progress lives in
+rentals the fact table already holds (reading only the table's ids within
+the micro-batch's id range) and appends the rest.  Progress lives in
 the checkpoint folder; a micro-batch replayed after a failure finds its
 rentals already written and appends nothing, so a restart neither loses nor
 doubles rows.
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from velolake.functions.calendar import ntz_micros
 from velolake.operators.dedup import first_per_key
 from velolake.operators.stations import locate_journeys
+from velolake.plans.incremental import rows_matching_batch_ids
 from velolake.plans.lake_build import station_dim_table
 from velolake.plans.staging import STAGE_ORDER, after_cutoff, parse_journey_lines, with_start_parts
 from velolake.schemas import DIM_JOURNEY_DISTANCES, FACT_COLUMNS, FACT_JOURNEYS, RAW_JOURNEY_SCHEMA
@@ -43,7 +45,8 @@ def first_delivered(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame
 def _append_new_rentals(spark: SparkSession, batch: DataFrame, lake_root: str, cutoff: str) -> None:
     rows = first_delivered(batch, cutoff)
     if lake.table_exists(spark, FACT_JOURNEYS, lake_root):
-        held = lake.read_table(spark, FACT_JOURNEYS, lake_root).select(F.col("rental_id").alias("_held"))
+        facts = lake.read_table(spark, FACT_JOURNEYS, lake_root)
+        held = rows_matching_batch_ids(facts, batch).select(F.col("rental_id").alias("_held"))
         rows = rows.join(held, rows["rental_id"].eqNullSafe(held["_held"]), "left_anti")
     lake.write_table(rows, FACT_JOURNEYS, lake_root, mode="append")
 
