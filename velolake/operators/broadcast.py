@@ -15,6 +15,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     side that turns out large costs at most ``max_rows`` rows to find out; such
     a side is left to Spark's shuffle join and adaptive execution instead of
     being copied to every executor.
+
+    The side is kept (``persist``) while it is measured, so a small side
+    derived from a large input -- say per-station counts of all journeys --
+    is computed once for the check and the join, not twice.  A side found too
+    large is released again and returned unkept.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
