@@ -323,6 +323,11 @@ def duration_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.duration_mismatch(_model(spark, source_dir).facts)
 
 
+def journey_duration_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys lasting far beyond their route's usual duration (lost, kept or undocked bikes)."""
+    return profiling.journey_duration_outliers(_model(spark, source_dir).facts)
+
+
 def source_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.source_file_profile(raw.read_journeys(spark, source_dir))
 

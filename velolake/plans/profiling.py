@@ -97,3 +97,56 @@ def weather_day_conflicts(weather: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
+
+
+def journey_duration_outliers(
+    facts: DataFrame,
+    factor: float = 3.0,
+    min_excess_seconds: int = 3600,
+    min_route_journeys: int = 5,
+) -> DataFrame:
+    """Journeys lasting far longer than is usual on their route (start and end station).
+
+    A route's usual duration is the approximate median of its positive
+    durations (``percentile_approx``, a fixed-size mergeable sketch per route,
+    combined map-side, so a route holding a large share of all journeys costs
+    one partial sketch per map task).  A journey is an outlier on a route with
+    at least ``min_route_journeys`` journeys when it lasts over ``factor``
+    times the median and at least ``min_excess_seconds`` beyond it -- the
+    pattern of a bike not docked properly, kept overnight or lost.
+
+    The per-route figures are bounded by the station pairs and meet the
+    journeys through a size-checked broadcast; the journeys are kept between
+    the two passes, so the staging runs once.
+    """
+    timed = facts.where(
+        F.col("start_station_id").isNotNull()
+        & F.col("end_station_id").isNotNull()
+        & (F.col("rental_duration_seconds") > 0)
+    ).select(
+        "rental_id", "bike_id", "start_station_id", "end_station_id", "rental_start_date", "rental_duration_seconds"
+    )
+    timed = timed.persist()
+    routes = timed.groupBy(F.col("start_station_id").alias("_s"), F.col("end_station_id").alias("_e")).agg(
+        F.count(F.lit(1)).alias("route_journeys"),
+        F.percentile_approx("rental_duration_seconds", 0.5).cast("long").alias("route_median_seconds"),
+    )
+    routes = bounded_broadcast(routes.where(F.col("route_journeys") >= min_route_journeys))
+    joined = timed.join(
+        routes, (timed["start_station_id"] == routes["_s"]) & (timed["end_station_id"] == routes["_e"]), "inner"
+    )
+    excess = F.col("rental_duration_seconds").cast("long") - F.col("route_median_seconds")
+    return joined.where(
+        (F.col("rental_duration_seconds") > F.lit(factor) * F.col("route_median_seconds"))
+        & (excess >= min_excess_seconds)
+    ).select(
+        "rental_id",
+        "bike_id",
+        "start_station_id",
+        "end_station_id",
+        "rental_start_date",
+        "rental_duration_seconds",
+        "route_journeys",
+        "route_median_seconds",
+        excess.alias("excess_seconds"),
+    )
