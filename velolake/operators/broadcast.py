@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.settings import MAX_BROADCAST_ROWS
+from velolake.settings import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -16,14 +16,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     a side is left to Spark's shuffle join and adaptive execution instead of
     being copied to every executor.
 
-    The side is kept (``persist``) while it is measured, so a small side
-    derived from a large input -- say per-station counts of all journeys --
-    is computed once for the check and the join, not twice.  A side found too
-    large is released again and returned unkept.
+    A small side is computed once: it is kept while it is measured, saved with
+    ``checkpoint()`` to the shared checkpoint folder and then released, so a
+    side derived from a large input -- say per-station counts of all journeys
+    -- is not recomputed for the join, and no cached copy outlives the call
+    (a later call over changed files at the same path computes afresh).
     """
     kept = df.persist()
     n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
+    if n > max_rows:
+        kept.unpersist()
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = kept.checkpoint(eager=True)
     kept.unpersist()
-    return df
+    return F.broadcast(saved)

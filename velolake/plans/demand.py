@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 from velolake.operators.broadcast import bounded_broadcast
 from velolake.plans.reports import rentals_per_day
+from velolake.settings import ensure_checkpoint_dir
 
 # Share of the journey period (by calendar time) used for training.
 TRAIN_SHARE = 0.8
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder (for tables read by several passes)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def daily_weather(weather: DataFrame) -> DataFrame:
     """One weather row per date: the mean of repeated reports (a re-fetched day counts once)."""
     return (
@@ -83,7 +90,7 @@ def _fit_predict(features: DataFrame, date_col: str, label: str, categorical: li
 def daily_demand_model(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Per day: actual journeys, the model's prediction and whether the day was trained on."""
     scored = _fit_predict(
-        daily_demand_features(facts, weather).persist(),
+        _saved(daily_demand_features(facts, weather)),
         "rental_date",
         "rentals",
         categorical=["weekday", "month"],
@@ -132,9 +139,11 @@ def station_demand_forecast(facts: DataFrame, weather: DataFrame) -> DataFrame:
     scales to many stations without one feature per station.
     """
     # The grid is bounded by stations x days x 24 and read by the split, the
-    # per-station rates, the encoder fit, the trees and the scoring: keep it
-    # rather than re-stage the journeys for each pass.
-    feats = station_hour_features(facts, weather).persist()
+    # per-station rates, the encoder fit, the trees and the scoring: save it
+    # once to the shared checkpoint folder rather than re-stage the journeys
+    # for each pass.
+    ensure_checkpoint_dir(facts.sparkSession)
+    feats = station_hour_features(facts, weather).checkpoint(eager=True)
     split = F.lit(_split_date(feats, "date"))
     train_rate = (
         feats.where(F.col("date") <= split)
@@ -226,8 +235,8 @@ def weather_adjusted_monthly_trend(facts: DataFrame, weather: DataFrame) -> Data
     Subtracting the effect leaves the growth and calendar pattern as if every
     day had had average weather.
     """
-    # One row per day, read by the fit several times: keep it rather than re-stage the journeys.
-    daily = _daily_with_weather(facts, weather).persist()
+    # One row per day, read by the fit several times: save it once rather than re-stage the journeys.
+    daily = _saved(_daily_with_weather(facts, weather))
     betas, means = weather_effects(daily)
     effect = F.lit(0.0)
     for c, b in betas.items():

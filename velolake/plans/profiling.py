@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velolake.functions.calendar import seconds_between
 from velolake.functions.parsing import is_unparsed, parse_int, parse_wallclock
 from velolake.operators.broadcast import bounded_broadcast
+from velolake.settings import ensure_checkpoint_dir
 
 
 def duration_mismatch(facts: DataFrame, tolerance_seconds: int = 120) -> DataFrame:
@@ -116,8 +117,9 @@ def journey_duration_outliers(
     pattern of a bike not docked properly, kept overnight or lost.
 
     The per-route figures are bounded by the station pairs and meet the
-    journeys through a size-checked broadcast; the journeys are kept between
-    the two passes, so the staging runs once.
+    journeys through a size-checked broadcast; the narrow journey rows are
+    saved once to the shared checkpoint folder for the two passes, so the
+    staging runs once.
     """
     timed = facts.where(
         F.col("start_station_id").isNotNull()
@@ -126,7 +128,8 @@ def journey_duration_outliers(
     ).select(
         "rental_id", "bike_id", "start_station_id", "end_station_id", "rental_start_date", "rental_duration_seconds"
     )
-    timed = timed.persist()
+    ensure_checkpoint_dir(facts.sparkSession)
+    timed = timed.checkpoint(eager=True)
     routes = timed.groupBy(F.col("start_station_id").alias("_s"), F.col("end_station_id").alias("_e")).agg(
         F.count(F.lit(1)).alias("route_journeys"),
         F.percentile_approx("rental_duration_seconds", 0.5).cast("long").alias("route_median_seconds"),
