@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import numpy as np
@@ -113,3 +115,20 @@ def test_rows_matching_batch_ids_keeps_every_possible_match(spark):
         assert matched <= got
     empty = spark.createDataFrame([], "rental_id long")
     assert rows_matching_batch_ids(table, empty).count() == 0
+
+
+def test_bounded_broadcast_keeps_rows_and_leaves_no_cache(spark):
+    from velolake.operators.broadcast import bounded_broadcast
+
+    rows = [(i, f"s{i}") for i in range(5)] + [(None, None), (1, "s1")]  # a NULL row and a repeat
+    for max_rows, broadcast in ((10, True), (3, False)):
+        df = spark.createDataFrame(rows, "k int, v string")
+        side = bounded_broadcast(df, max_rows=max_rows)
+        assert sorted(map(tuple, side.collect()), key=repr) == sorted(rows, key=repr)
+        assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
+        facts = spark.createDataFrame([(i % 6,) for i in range(40)], "k int")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            facts.join(side, "k").explain(mode="extended")
+        optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert ("strategy=broadcast" in optimized) == broadcast, optimized
