@@ -16,7 +16,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words whose ids a Python worker has at hand; it remembers up to twice as many.
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 # Characters that are cut into words at the same time.
 CHARS_AT_ONCE = 1_000_000
