@@ -121,9 +121,9 @@ def test_bounded_broadcast_keeps_rows_and_leaves_no_cache(spark):
     from velolake.operators.broadcast import bounded_broadcast
 
     rows = [(i, f"s{i}") for i in range(5)] + [(None, None), (1, "s1")]  # a NULL row and a repeat
-    for max_rows, broadcast in ((10, True), (3, False)):
+    for max_bytes, broadcast in ((200, True), (50, False)):
         df = spark.createDataFrame(rows, "k int, v string")
-        side = bounded_broadcast(df, max_rows=max_rows)
+        side = bounded_broadcast(df, max_bytes=max_bytes)
         assert sorted(map(tuple, side.collect()), key=repr) == sorted(rows, key=repr)
         assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
         facts = spark.createDataFrame([(i % 6,) for i in range(40)], "k int")

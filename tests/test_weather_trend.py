@@ -93,3 +93,11 @@ def test_weather_trend_matches_numpy_least_squares(spark):
         assert got[k][:2] == want[k][:2]
         assert abs(got[k][2] - want[k][2]) < 1e-6 * max(1.0, abs(want[k][2])), (k, got[k], want[k])
         assert abs(got[k][3] - want[k][3]) < 1e-6 * max(1.0, abs(want[k][3]))
+
+
+def test_too_few_days_give_no_adjustment(spark):
+    start = dt.datetime(2012, 5, 1, 10)
+    facts = spark.createDataFrame([(1, 1, 600, 1, start, 2, start, 2012, 5, 1)], FACT_SCHEMA)
+    weather = spark.createDataFrame([(start.date(), 2012, 5, 1, "Rain", "", 11.0, 9.0, 13.0, 1.0, 2.0, "", "")], WEATHER_SCHEMA)
+    row = weather_adjusted_monthly_trend(facts, weather).first()
+    assert row["rentals"] == 1 and row["weather_effect"] is None and row["weather_adjusted_rentals"] is None

@@ -37,10 +37,19 @@ def start_date_parts(ts: str = "rental_start_date") -> dict[str, Column]:
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole seconds from ``earlier`` to ``later``; zone-free for wall-clock timestamps."""
+    """Whole seconds from ``earlier`` to ``later``, without a fraction."""
+    return exact_seconds_between(later, earlier).cast("long")
+
+
+def exact_seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Seconds with their fraction from ``earlier`` to ``later``.
+
+    Subtracting wall-clock timestamps is free of time zones;
+    ``timestamp_diff`` would put them into the session's zone first.
+    """
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.timestamp_diff("SECOND", earlier, later)
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")
 
 
 def ntz_micros(c: Column | str) -> Column:
@@ -49,4 +58,5 @@ def ntz_micros(c: Column | str) -> Column:
     Useful as a numeric sort key (for example to sort latest first).
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    seconds = exact_seconds_between(c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return (seconds * 1_000_000).cast("long")

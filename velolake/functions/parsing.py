@@ -29,27 +29,27 @@ class TimeLayout:
 # The extract's standard layout: two-digit day, month, hour and minute, four-digit year.
 DAY_FIRST_MINUTES = TimeLayout(
     "dd/MM/yyyy HH:mm",
-    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$",
+    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z",
     "$3-$2-$1 $4:$5:00",
 )
 DAY_FIRST_SECONDS = TimeLayout(
     "dd/MM/yyyy HH:mm:ss",
-    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
+    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z",
     "$3-$2-$1 $4:$5:$6",
 )
 DAY_FIRST_UNPADDED = TimeLayout(
     "d/M/yyyy H:mm",
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$",
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z",
     "$3-$2-$1 $4:$5:00",
 )
 ISO_MINUTES = TimeLayout(
     "yyyy-MM-dd HH:mm",
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$",
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z",
     "$1-$2-$3 $4:$5:00",
 )
 DAY_FIRST_DASHED = TimeLayout(
     "dd-MM-yyyy HH:mm",
-    r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$",
+    r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z",
     "$3-$2-$1 $4:$5:00",
 )
 
@@ -92,8 +92,9 @@ def is_unparsed(raw: Column | str, parsed: Column | str) -> Column:
     return _col(raw).isNotNull() & _col(parsed).isNull()
 
 
+# Patterns end in \z: $ would also match before a final line break.
 # An optional sign and ASCII digits; the 32-bit range is enforced by try_cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_int(c: Column | str) -> Column:
@@ -103,7 +104,7 @@ def parse_int(c: Column | str) -> Column:
 
 
 # A leading ISO date, optionally followed by a time part after ``T`` or a space.
-LEADING_ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ].*)?$"
+LEADING_ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ].*)?\z"
 
 
 def parse_leading_date(c: Column | str) -> Column:

@@ -31,7 +31,14 @@ from velolake.sources import lake, raw
 
 
 def _model(spark: SparkSession, source_dir: str) -> JourneyModel:
-    return JourneyModel.from_source(spark, source_dir)
+    """Tables of the lake that ``velolake.lake.root`` names, if it is built; else staged from the source."""
+    root = _built_lake(spark)
+    return JourneyModel.from_lake(spark, source_dir, root) if root else JourneyModel.from_source(spark, source_dir)
+
+
+def _built_lake(spark: SparkSession) -> str | None:
+    root = spark.conf.get(settings.LAKE_ROOT_CONF, None)
+    return root if root and all(lake.is_complete(spark, spec, root) for spec in STAR_SCHEMA) else None
 
 
 # ---- staging and the lake build -------------------------------------------
@@ -93,9 +100,11 @@ def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lake_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five tables as the lake build writes them, read back from a fresh lake."""
-    root = settings.lake_root(spark)
-    _build_all(spark, source_dir, root)
+    """The five tables of the configured lake, untouched; without one, of a lake built in a fresh folder."""
+    root = _built_lake(spark)
+    if root is None:
+        root = settings.fresh_dir(spark, "lake")
+        _build_all(spark, source_dir, root)
     return {spec.name: lake.read_table(spark, spec, root) for spec in STAR_SCHEMA}
 
 

@@ -5,29 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.settings import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
+from velolake.settings import MAX_BROADCAST_BYTES, ensure_checkpoint_dir
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` as is.
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df``, saved once and marked for broadcast if its rows take at most ``max_bytes``.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so a
-    side that turns out large costs at most ``max_rows`` rows to find out; such
-    a side is left to Spark's shuffle join and adaptive execution instead of
-    being copied to every executor.
-
-    A small side is computed once: it is kept while it is measured, saved with
-    ``checkpoint()`` to the shared checkpoint folder and then released, so a
-    side derived from a large input -- say per-station counts of all journeys
-    -- is not recomputed for the join, and no cached copy outlives the call
-    (a later call over changed files at the same path computes afresh).
+    The side is saved with ``checkpoint()`` to the shared checkpoint folder and
+    measured there, so a side derived from a large input is computed once
+    whether it turns out small or not, and nothing stays cached.  A larger side
+    is left to Spark's shuffle join and adaptive execution.
     """
-    kept = df.persist()
-    n = kept.limit(max_rows + 1).count()
-    if n > max_rows:
-        kept.unpersist()
-        return df
     ensure_checkpoint_dir(df.sparkSession)
-    saved = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return F.broadcast(saved)
+    saved = df.checkpoint(eager=True)
+    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(saved) if (size or 0) <= max_bytes else saved

@@ -233,12 +233,13 @@ def weather_adjusted_monthly_trend(facts: DataFrame, weather: DataFrame) -> Data
     differing from the average weather of the fitted days; a day without a
     reported measure takes that measure's average (no effect from it).
     Subtracting the effect leaves the growth and calendar pattern as if every
-    day had had average weather.
+    day had had average weather.  With too few days to fit, the effect and the
+    adjusted journeys are NULL.
     """
     # One row per day, read by the fit several times: save it once rather than re-stage the journeys.
     daily = _saved(_daily_with_weather(facts, weather))
     betas, means = weather_effects(daily)
-    effect = F.lit(0.0)
+    effect = F.lit(0.0) if betas else F.lit(None).cast("double")
     for c, b in betas.items():
         effect = effect + F.lit(b) * (F.coalesce(F.col(c), F.lit(means[c])) - F.lit(means[c]))
     return (

@@ -114,5 +114,8 @@ def upsert_corrected_journeys(
     merged = kept.unionByName(incoming)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
+    # Months are few: one row per calendar month that the batch affects.
+    emptied = affected.join(merged, MONTH, "left_anti").collect()
     lake.overwrite_partitions(merged, FACT_JOURNEYS, lake_root)
+    lake.clear_partitions(spark, FACT_JOURNEYS, lake_root, [tuple(m[c] for c in MONTH) for m in emptied])
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)

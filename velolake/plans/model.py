@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.operators.stations import locate_journeys
 from velolake.plans import lake_build
 from velolake.settings import DEFAULT_CUTOFF
-from velolake.sources import raw
+from velolake.schemas import DIM_DAILY_WEATHER, DIM_DOCKING_STATIONS, FACT_JOURNEYS, TableSpec
+from velolake.sources import lake, raw
 
 
 @dataclass
@@ -26,6 +27,7 @@ class JourneyModel:
     station_lines: DataFrame
     weather_docs: DataFrame
     cutoff: str = DEFAULT_CUTOFF
+    lake_root: str | None = None
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> "JourneyModel":
@@ -36,17 +38,27 @@ class JourneyModel:
             cutoff,
         )
 
+    @classmethod
+    def from_lake(cls, spark: SparkSession, source_dir: str, lake_root: str) -> "JourneyModel":
+        """The model with its tables read from a built lake instead of staged again."""
+        model = cls.from_source(spark, source_dir)
+        model.lake_root = lake_root
+        return model
+
+    def _stored(self, spec: TableSpec) -> DataFrame | None:
+        return lake.read_table(self.journey_lines.sparkSession, spec, self.lake_root) if self.lake_root else None
+
     @property
     def facts(self) -> DataFrame:
-        return lake_build.fact_table(self.journey_lines, self.cutoff)
+        return self._stored(FACT_JOURNEYS) or lake_build.fact_table(self.journey_lines, self.cutoff)
 
     @property
     def stations(self) -> DataFrame:
-        return lake_build.station_dim_table(self.station_lines)
+        return self._stored(DIM_DOCKING_STATIONS) or lake_build.station_dim_table(self.station_lines)
 
     @property
     def weather(self) -> DataFrame:
-        return lake_build.weather_dim_table(self.weather_docs)
+        return self._stored(DIM_DAILY_WEATHER) or lake_build.weather_dim_table(self.weather_docs)
 
     def time_dim(self, monday_first: bool = False, distinct: bool = False) -> DataFrame:
         return lake_build.time_dim_table(self.facts, monday_first=monday_first, distinct=distinct)

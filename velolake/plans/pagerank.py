@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.settings import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
+from velolake.settings import MAX_BROADCAST_BYTES, ensure_checkpoint_dir
 
 DAMPING = 0.85
+# A station and its rank as broadcast, with room for overhead.
+BYTES_PER_RANK = 64
 
 
 def journey_edges(facts: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def station_pagerank(
     n = info.count()
     if n == 0:
         return spark.createDataFrame([], "station_id int, rank double")
-    small = n <= MAX_BROADCAST_ROWS
+    small = n * BYTES_PER_RANK <= MAX_BROADCAST_BYTES
 
     def bc(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -90,4 +92,6 @@ def station_pagerank(
         dangling_mass = float(stats["dangling"] or 0.0)
         if stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")
     return ranks.select(F.col("station_id").cast("int"), "rank")

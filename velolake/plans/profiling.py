@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.calendar import seconds_between
+from velolake.functions.calendar import exact_seconds_between, seconds_between
 from velolake.functions.parsing import is_unparsed, parse_int, parse_wallclock
 from velolake.operators.broadcast import bounded_broadcast
 from velolake.settings import ensure_checkpoint_dir
@@ -56,7 +56,7 @@ def late_arrival_report(journey_lines: DataFrame, late_days: int = 30) -> DataFr
     """Per start month, how many lines landed more than ``late_days`` after the journey began."""
     start = parse_wallclock("start_date")
     lines = journey_lines.select(start.alias("_start"), "arrived_at").where(F.col("_start").isNotNull())
-    lag_days = seconds_between(F.col("arrived_at"), F.col("_start")) / 86400.0
+    lag_days = exact_seconds_between(F.col("arrived_at"), F.col("_start")).cast("double") / 86400.0
     return (
         lines.withColumn("_lag", lag_days)
         .groupBy(F.year("_start").alias("start_year"), F.month("_start").alias("start_month"))
@@ -104,17 +104,16 @@ def journey_duration_outliers(
     facts: DataFrame,
     factor: float = 3.0,
     min_excess_seconds: int = 3600,
-    min_route_journeys: int = 5,
 ) -> DataFrame:
     """Journeys lasting far longer than is usual on their route (start and end station).
 
     A route's usual duration is the approximate median of its positive
     durations (``percentile_approx``, a fixed-size mergeable sketch per route,
     combined map-side, so a route holding a large share of all journeys costs
-    one partial sketch per map task).  A journey is an outlier on a route with
-    at least ``min_route_journeys`` journeys when it lasts over ``factor``
-    times the median and at least ``min_excess_seconds`` beyond it -- the
-    pattern of a bike not docked properly, kept overnight or lost.
+    one partial sketch per map task).  A journey is an outlier when it lasts over
+    ``factor`` times the median and at least ``min_excess_seconds`` beyond it
+    -- the pattern of a bike not docked properly, kept overnight or lost.  A
+    route's only journey is its own median and so never an outlier.
 
     The per-route figures are bounded by the station pairs and meet the
     journeys through a size-checked broadcast; the narrow journey rows are
@@ -134,7 +133,7 @@ def journey_duration_outliers(
         F.count(F.lit(1)).alias("route_journeys"),
         F.percentile_approx("rental_duration_seconds", 0.5).cast("long").alias("route_median_seconds"),
     )
-    routes = bounded_broadcast(routes.where(F.col("route_journeys") >= min_route_journeys))
+    routes = bounded_broadcast(routes)
     joined = timed.join(
         routes, (timed["start_station_id"] == routes["_s"]) & (timed["end_station_id"] == routes["_e"]), "inner"
     )

@@ -11,6 +11,7 @@ reports it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,19 @@ def qualified(database: str, table: str) -> str:
 
 
 def reset_warehouse(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Drop and recreate the five warehouse tables, empty, below ``location``."""
+    """Drop and recreate the five warehouse tables, empty, below ``location``.
+
+    Dropping a table leaves its files where they are, so every reset uses a
+    new folder; the files of earlier loads stay until their owner removes them.
+    """
+    folder = f"{location.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for spec in STAR_SCHEMA:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, spec.name)}")
         bucketing = f"CLUSTERED BY ({spec.bucket_by}) INTO {RENTAL_BUCKETS} BUCKETS " if spec.bucket_by else ""
         spark.sql(
             f"CREATE TABLE {qualified(database, spec.name)} ({spec.ddl_columns()}) "
-            f"USING parquet {bucketing}LOCATION '{location.rstrip('/')}/{spec.name}'"
+            f"USING parquet {bucketing}LOCATION '{folder}/{spec.name}'"
         )
     return list_tables(spark, database)
 

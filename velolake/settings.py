@@ -13,10 +13,10 @@ DEFAULT_CUTOFF = "2012-01-01 00:00:00"
 # Mean Earth radius in kilometres used by the great-circle distance.
 EARTH_RADIUS_KM = 6371.01
 
-# Largest dimension (in rows) that a join may broadcast to every executor.
-# Stations and weather days stay far below it; past it the join falls back to
-# a shuffle join instead of risking executor memory.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest join side, in bytes of its rows as JSON text, that is sent to every
+# executor.  Stations and weather days stay far below it; past it the join
+# falls back to a shuffle join instead of risking executor memory.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Session settings that name the lake root and the warehouse database.
 LAKE_ROOT_CONF = "velolake.lake.root"

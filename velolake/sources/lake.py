@@ -53,6 +53,18 @@ def overwrite_partitions(df: DataFrame, spec: TableSpec, lake_root: str) -> str:
     return path
 
 
+def clear_partitions(spark: SparkSession, spec: TableSpec, lake_root: str, keys: list[tuple]) -> None:
+    """Leave the partitions of ``keys`` (values in the order of ``partition_by``) without rows.
+
+    ``overwrite_partitions`` keeps every partition that it gets no rows for, so
+    one that lost all of its rows is overwritten with an empty file.
+    """
+    stored = read_table(spark, spec, lake_root).limit(0)
+    for key in keys:
+        folder = "/".join(f"{name}={value}" for name, value in zip(spec.partition_copies, key, strict=True))
+        stored.coalesce(1).write.mode("overwrite").parquet(f"{table_dir(lake_root, spec)}/{folder}")
+
+
 def read_table(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFrame:
     """A lake table's columns in stored order (partition copies left out).
 

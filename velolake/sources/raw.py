@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velolake.schemas import (
     JOURNEY_CSV_SCHEMA,
     RAW_JOURNEY_COLUMNS,
+    RAW_JOURNEY_SCHEMA,
     RAW_STATION_SCHEMA,
     WEATHER_DOC_SCHEMA,
 )
@@ -27,12 +28,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw journey extract lines, one row per delivered line."""
-    return spark.read.parquet(table_path(source_dir, "journeys")).select(*RAW_JOURNEY_COLUMNS)
+    return spark.read.schema(RAW_JOURNEY_SCHEMA).parquet(table_path(source_dir, "journeys")).select(*RAW_JOURNEY_COLUMNS)
 
 
 def read_station_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw docking-station list lines."""
-    return spark.read.parquet(table_path(source_dir, "docking_stations")).select(
+    return spark.read.schema(RAW_STATION_SCHEMA).parquet(table_path(source_dir, "docking_stations")).select(
         *[f.name for f in RAW_STATION_SCHEMA.fields]
     )
 
