@@ -12,10 +12,11 @@ import pytest
 from velolake import jobs, settings
 from velolake.functions.calendar import ntz_micros, seconds_between
 from velolake.functions.parsing import parse_int, parse_wallclock
-from velolake.plans import incremental, lake_build, pagerank, profiling, warehouse
+from velolake.plans import incremental, lake_build, pagerank, profiling, sketches, warehouse
 from velolake.schemas import FACT_JOURNEYS, RAW_JOURNEY_SCHEMA, STAR_SCHEMA
 from velolake.settings import fresh_dir
 from velolake.sources import lake
+from velolake.streaming import journeys
 
 
 def line(rental_id, start, arrived, duration="600", end_station=2):
@@ -46,6 +47,33 @@ def test_half_a_second_over_the_limit_is_late(spark):
     assert row["late_lines"] == 1 and row["max_lag_days"] > 30
 
 
+def test_every_destination_counts(spark):
+    pairs = [(s, e) for s in range(1, 30) for e in range(s)] * 2
+    facts = spark.createDataFrame(pairs, "start_station_id int, end_station_id int")
+    got = {r["start_station_id"]: r["destinations"] for r in sketches.approx_distinct_routes_per_station(facts).collect()}
+    assert got == {s: s for s in range(1, 30)}
+
+
+def test_quarantined_lines_are_written_beside_the_facts(spark, tiny):
+    root = fresh_dir(spark, "quarantine-test")
+    spark.conf.set(settings.LAKE_ROOT_CONF, root)
+    try:
+        dropped = jobs.quarantine_rejected_journeys(spark, tiny).count()
+        kept = jobs.build_fact_journeys(spark, tiny).count()
+    finally:
+        spark.conf.unset(settings.LAKE_ROOT_CONF)
+    assert spark.read.parquet(f"{root}/quarantined_journeys").count() == dropped
+    assert dropped + kept == spark.read.parquet(f"{tiny}/journeys.parquet").count()
+
+
+def test_hourly_starts_keep_wall_clock_type(spark):
+    root, out = fresh_dir(spark, "hourly-test"), fresh_dir(spark, "hourly-result")
+    lake_build.build_fact_journeys(spark, lines(spark, line(1, "25/03/2012 01:59", "2012-04-03")), root)
+    journeys.hourly_station_starts_stream(spark, root, out, fresh_dir(spark, "hourly-state")).awaitTermination()
+    assert dict(spark.read.parquet(out).dtypes)["window_start"] == "timestamp_ntz"
+    assert spark.read.parquet(out).first()["window_start"] == datetime(2012, 3, 25, 1)
+
+
 def test_unconverged_ranks_are_refused(spark):
     pairs = [(1, 2), (2, 3), (3, 1), (3, 2), (1, 3), (2, 4)]
     facts = spark.createDataFrame(pairs, "start_station_id int, end_station_id int")

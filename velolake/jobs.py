@@ -321,7 +321,10 @@ def bike_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.quarantine_rejected_journeys(raw.read_journeys(spark, source_dir))
+    """Write the lines that the fact table does not represent beside it, with the reason, and return them."""
+    path = f"{settings.lake_root(spark)}/quarantined_journeys"
+    staging.quarantine_rejected_journeys(raw.read_journeys(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def journey_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,11 +41,16 @@ def approx_duration_quantiles(facts: DataFrame) -> DataFrame:
 
 
 def approx_distinct_routes_per_station(facts: DataFrame) -> DataFrame:
+    """Destinations per start station, counted exactly.
+
+    A station has at most as many destinations as there are stations, so the
+    distinct pairs stay few; a sketch is off by more than its error on small sets.
+    """
     return (
         facts.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
         .groupBy("start_station_id")
         .agg(
             F.count(F.lit(1)).alias("journeys"),
-            F.approx_count_distinct("end_station_id", DISTINCT_RSD).alias("destinations"),
+            F.count_distinct("end_station_id").alias("destinations"),
         )
     )

@@ -121,8 +121,10 @@ def monthly_rentals_result(spark: SparkSession, result_path: str) -> DataFrame:
 def hourly_station_starts_stream(spark: SparkSession, lake_root: str, result_path: str, checkpoint_dir: str):
     """Keep journey starts per station and start hour current."""
     facts = fact_stream(spark, lake_root).where(F.col("start_station_id").isNotNull())
+    # date_trunc would give a timestamp in the session's zone.
+    past_hour = "make_dt_interval(0, 0, minute(rental_start_date), extract(SECOND FROM rental_start_date))"
     agg = facts.groupBy(
-        "start_station_id", F.date_trunc("hour", "rental_start_date").alias("window_start")
+        "start_station_id", F.expr(f"rental_start_date - {past_hour}").alias("window_start")
     ).agg(F.count(F.lit(1)).alias("starts"))
     return _complete_to(result_path, f"{checkpoint_dir.rstrip('/')}/hourly", agg)
 
