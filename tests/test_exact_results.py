@@ -15,7 +15,7 @@ from velolake.functions.parsing import parse_int, parse_wallclock
 from velolake.plans import incremental, lake_build, pagerank, profiling, sketches, warehouse
 from velolake.schemas import FACT_JOURNEYS, RAW_JOURNEY_SCHEMA, STAR_SCHEMA
 from velolake.settings import fresh_dir
-from velolake.sources import lake
+from velolake.sources import lake, raw
 from velolake.streaming import journeys
 
 
@@ -47,6 +47,24 @@ def test_half_a_second_over_the_limit_is_late(spark):
     assert row["late_lines"] == 1 and row["max_lag_days"] > 30
 
 
+def test_resuming_over_an_older_lake_equals_a_full_build(spark, tiny):
+    """An older complete lake, then a new build that stopped after the facts."""
+    root, whole = fresh_dir(spark, "resume-test"), fresh_dir(spark, "whole-test")
+    stations, weather = raw.read_station_list(spark, tiny), raw.read_weather_docs(spark, tiny)
+    new = raw.read_journeys(spark, tiny)
+    lake_build.build_lake(spark, new.filter("rental_id % 3 = 0"), stations, weather, root)
+    lake_build.build_station_dim(spark, stations, root)
+    lake_build.build_fact_journeys(spark, new, root)
+    facts = sorted(lake.read_table(spark, FACT_JOURNEYS, root).inputFiles())
+    lake_build.resume_lake_build(spark, new, stations, weather, root)
+    lake_build.build_lake(spark, new, stations, weather, whole)
+    for spec in STAR_SCHEMA:
+        resumed, expected = (lake.read_table(spark, spec, folder) for folder in (root, whole))
+        assert resumed.count() == expected.count()
+        assert resumed.exceptAll(expected).isEmpty()
+    assert sorted(lake.read_table(spark, FACT_JOURNEYS, root).inputFiles()) == facts
+
+
 def test_every_destination_counts(spark):
     pairs = [(s, e) for s in range(1, 30) for e in range(s)] * 2
     facts = spark.createDataFrame(pairs, "start_station_id int, end_station_id int")

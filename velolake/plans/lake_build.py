@@ -158,22 +158,23 @@ def resume_lake_build(
 ) -> DataFrame:
     """Finish a lake build that stopped part-way.
 
-    A table whose last write committed (``_SUCCESS`` present) is kept; any
-    other table -- missing, or holding partial files of a stopped write -- is
-    overwritten, which discards its partial output.  A rewritten fact or
-    station table forces the tables derived from it to be rewritten too, so
-    the lake ends exactly as after one complete build.
+    Tables are built in a fixed order.  Those that the stopped build finished
+    are kept: each was committed, and not before the one ahead of it.  From the
+    first table on that is missing, partly written or left by an older build,
+    everything is written anew, so the lake ends exactly as after one complete
+    build.
     """
-    done = {spec.name: lake.is_complete(spark, spec, root) for spec in STAR_SCHEMA}
-    if not done[DIM_DOCKING_STATIONS.name]:
-        build_station_dim(spark, station_lines, root)
-    if not done[FACT_JOURNEYS.name]:
-        build_fact_journeys(spark, journey_lines, root, cutoff)
-    fact_rebuilt = not done[FACT_JOURNEYS.name]
-    if fact_rebuilt or not done[DIM_TIME.name]:
-        build_time_dim(spark, root)
-    if fact_rebuilt or not done[DIM_DOCKING_STATIONS.name] or not done[DIM_JOURNEY_DISTANCES.name]:
-        build_journey_distances(spark, root)
-    if not done[DIM_DAILY_WEATHER.name]:
-        build_weather_dim(spark, weather_docs, root)
+    steps = [
+        (DIM_DOCKING_STATIONS, lambda: build_station_dim(spark, station_lines, root)),
+        (FACT_JOURNEYS, lambda: build_fact_journeys(spark, journey_lines, root, cutoff)),
+        (DIM_TIME, lambda: build_time_dim(spark, root)),
+        (DIM_JOURNEY_DISTANCES, lambda: build_journey_distances(spark, root)),
+        (DIM_DAILY_WEATHER, lambda: build_weather_dim(spark, weather_docs, root)),
+    ]
+    finished = [lake.completed_at(spark, spec, root) for spec, _ in steps]
+    kept = 0
+    while kept < len(steps) and finished[kept] and (kept == 0 or finished[kept] >= finished[kept - 1]):
+        kept += 1
+    for _, build in steps[kept:]:
+        build()
     return table_row_counts(spark, root)

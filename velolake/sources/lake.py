@@ -78,17 +78,21 @@ def read_table_with_partitions(spark: SparkSession, spec: TableSpec, lake_root:
     return spark.read.parquet(table_dir(lake_root, spec))
 
 
-def is_complete(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
-    """Whether the table's last write committed (its ``_SUCCESS`` marker exists).
+def completed_at(spark: SparkSession, spec: TableSpec, lake_root: str) -> int | None:
+    """When the table's last write committed (milliseconds, from its ``_SUCCESS`` marker), or None.
 
     A write that stopped part-way leaves no marker; its partial files are
     replaced by the next overwrite of the table.
     """
-    try:
-        spark.read.format("text").load(f"{table_dir(lake_root, spec)}/_SUCCESS").limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    # Spark's readers skip empty files, so the marker is looked up in the file system.
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir(lake_root, spec)}/_SUCCESS")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else None
+
+
+def is_complete(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
+    """Whether the table's last write committed."""
+    return completed_at(spark, spec, lake_root) is not None
 
 
 def table_exists(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
