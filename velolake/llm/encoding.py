@@ -8,6 +8,7 @@ from white space before they merge, as byte-level and word-end BPE files do.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -67,4 +68,6 @@ class CachedEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> CachedEncoder:
     """The encoder of a tokenizer file, kept for as long as the Python worker lives."""
+    # Spark runs a worker per core; more threads in each would only wait for one another.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachedEncoder(path)
