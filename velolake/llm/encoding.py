@@ -1,4 +1,4 @@
-"""Token ids of many texts by the tokenizers library, encoding each distinct word once.
+"""Token ids of many texts by the tokenizers library, remembering the words it has encoded.
 
 Natural text repeats its words, and encoding a word costs far more than
 looking it up.  A text is cut only before a space that follows something other
@@ -16,11 +16,9 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words whose ids a Python worker has at hand; it remembers up to twice as many.
-MAX_WORDS = 200_000
-
-# Characters that are cut into words at the same time.
-CHARS_AT_ONCE = 1_000_000
+# Words whose ids a Python worker remembers, the last used ones, and the longest of them.
+MAX_WORDS = 400_000
+MAX_WORD_CHARS = 100
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _WORD_START = re.compile(r" (?<=\S )")
@@ -31,38 +29,25 @@ class CachedEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}  # by the word that follows a space
-        self._older: dict[str, bytes] = {}
+        self._after_space = lru_cache(MAX_WORDS)(self._encode_after_space)
 
-    def _encode_whole(self, texts: list[str]) -> Iterator[bytes]:
-        for got in self._tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield array("I", got.ids).tobytes()
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        new = words - self._ids.keys()
-        if len(self._ids) + len(new) > MAX_WORDS:
-            self._ids, self._older, new = {}, self._ids, words
-        found = new & self._older.keys()
-        self._ids.update((w, self._older[w]) for w in found)
-        new = list(new - found)
-        self._ids.update(zip(new, self._encode_whole([" " + w for w in new]), strict=True))
+    def _encode_after_space(self, word: str) -> bytes:
+        return self._encode_whole(" " + word)
 
-    def _encode_few(self, texts: list[str]) -> list[bytes]:
-        words = [_WORD_START.split(t) if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        firsts = self._encode_whole([w.pop(0) for w in words])
-        self._learn(set().union(*words))
-        return [first + b"".join(map(self._ids.__getitem__, w)) for first, w in zip(firsts, words, strict=True)]
+    def _encode(self, text: str) -> bytes:
+        first, *words = _WORD_START.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
+        if max(map(len, words), default=0) <= MAX_WORD_CHARS:
+            ids = map(self._after_space, words)
+        else:
+            ids = (self._after_space(w) if len(w) <= MAX_WORD_CHARS else self._encode_after_space(w) for w in words)
+        return self._encode_whole(first) + b"".join(ids)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text; NULL counts as empty."""
-        few, chars = [], 0
-        for text in texts:
-            few.append(text or "")
-            chars += len(few[-1])
-            if chars > CHARS_AT_ONCE:
-                yield from self._encode_few(few)
-                few, chars = [], 0
-        yield from self._encode_few(few)
+        return (self._encode(text or "") for text in texts)
 
 
 @lru_cache(maxsize=2)
