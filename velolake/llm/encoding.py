@@ -17,7 +17,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers, the last used ones, and the longest of them.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 MAX_WORD_CHARS = 100
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
