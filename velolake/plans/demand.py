@@ -21,6 +21,9 @@ from velolake.settings import ensure_checkpoint_dir
 # Share of the journey period (by calendar time) used for training.
 TRAIN_SHARE = 0.8
 
+# Weather measures of a day that the models and the monthly trend use.
+WEATHER_TERMS = ("temp", "precip", "wind", "rain", "snow")
+
 
 def _saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved to the shared checkpoint folder (for tables read by several passes)."""
@@ -67,16 +70,23 @@ def daily_demand_features(facts: DataFrame, weather: DataFrame) -> DataFrame:
         "rental_date",
         F.col("rentals").cast("double").alias("rentals"),
         *_calendar("rental_date"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in ("temp", "precip", "wind")],
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("rain", "snow")],
+        *[F.col(c).cast("double").alias(c) for c in WEATHER_TERMS],
     )
 
 
+def fill_missing_weather(marked: DataFrame) -> DataFrame:
+    """Give unreported weather measures their mean over the training rows (0 if none reports it)."""
+    measures = [c for c in WEATHER_TERMS if c in marked.columns]
+    means = marked.where(F.col("split") == "train").agg(*[F.avg(c).alias(c) for c in measures]).first().asDict()
+    return marked.na.fill({c: mean or 0.0 for c, mean in means.items()})
+
+
 def _fit_predict(features: DataFrame, date_col: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
     split = F.lit(_split_date(features, date_col))
     marked = features.withColumn(
         "split", F.when(F.col(date_col) <= split, F.lit("train")).otherwise(F.lit("test"))
     )
+    marked = fill_missing_weather(marked)
     encoders = [
         OneHotEncoder(inputCols=categorical, outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     ]
@@ -127,7 +137,7 @@ def station_hour_features(facts: DataFrame, weather: DataFrame) -> DataFrame:
         "departures",
         "hour",
         *_calendar("date"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in ("temp", "precip", "wind")],
+        *[F.col(c).cast("double").alias(c) for c in ("temp", "precip", "wind")],
     )
 
 
@@ -169,10 +179,6 @@ def station_demand_forecast(facts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-# Weather measures whose effect the monthly trend removes.
-WEATHER_TERMS = ("temp", "precip", "wind", "rain", "snow")
-
-
 def _daily_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     daily = rentals_per_day(facts).where(F.col("rental_date").isNotNull()).select("rental_date", "rentals")
     w = bounded_broadcast(daily_weather(weather))

@@ -129,13 +129,24 @@ def hourly_station_starts_stream(spark: SparkSession, lake_root: str, result_pat
     return _complete_to(result_path, f"{checkpoint_dir.rstrip('/')}/hourly", agg)
 
 
+def _append_new_distances(spark: SparkSession, rows: DataFrame, lake_root: str) -> None:
+    if lake.table_exists(spark, DIM_JOURNEY_DISTANCES, lake_root):
+        stored = lake.read_table(spark, DIM_JOURNEY_DISTANCES, lake_root)
+        held = rows_matching_batch_ids(stored, rows).select(F.col("rental_id").alias("_held"))
+        rows = rows.join(held, rows["rental_id"].eqNullSafe(held["_held"]), "left_anti")
+    lake.write_table(rows, DIM_JOURNEY_DISTANCES, lake_root, mode="append")
+
+
 def journey_distances_stream(spark: SparkSession, lake_root: str, station_lines: DataFrame, checkpoint_dir: str):
-    """Append distance rows for new facts, located against the static station list."""
+    """Append distance rows for new facts, located against the static station list.
+
+    Rows join the partitions of the lake's distance table.  Rentals that the
+    table holds already, from a lake build or a replayed micro-batch, are left out.
+    """
     located = locate_journeys(fact_stream(spark, lake_root), station_dim_table(station_lines))
     rows = located.where("has_distance").select(*DIM_JOURNEY_DISTANCES.column_names)
     return (
-        rows.writeStream.format("parquet")
-        .option("path", lake.table_dir(lake_root, DIM_JOURNEY_DISTANCES))
+        rows.writeStream.foreachBatch(lambda df, _batch_id: _append_new_distances(spark, df, lake_root))
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/distances")
         .trigger(availableNow=True)
         .start()
