@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from velolake.llm import encoding
 
 TEXTS = [None, "", " ", "a b a b", "  a  b ", "x\n y\t z  \n\n w", "it's 's  've", "a  b　c", "e ́x", "q" * 500 + " b " + "z" * 200 + "  c"]
+TEXTS += ["The café, Über naïve: ÿÀ ÇA! it's don't' x.\ny end.) (a) ²a aª º1 9,5 µm ß×÷ Ünï-cödé", "a <|endoftext|> b<|endoftext|> c", "e\u0301a e, \u0301b İx ΑΣ ΑΣ. ǅ ﬁn"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

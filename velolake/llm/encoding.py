@@ -4,6 +4,9 @@ Natural text repeats its words, and encoding a word costs far more than
 looking it up.  A text is cut only before a space that follows something other
 than white space.  No token can cross there for tokenizers that split words
 from white space before they merge, as byte-level and word-end BPE files do.
+
+A new word of letters alone reaches the tokenizer's model as one piece, so it
+is handed to the model directly, without normalising and splitting it first.
 """
 
 from __future__ import annotations
@@ -16,38 +19,90 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words whose ids a Python worker remembers, the last used ones, and the longest of them.
+# Words whose ids a Python worker remembers, and the longest of them.
 MAX_WORDS = 250_000
 MAX_WORD_CHARS = 100
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _WORD_START = re.compile(r" (?<=\S )")
 
+# Latin letters, then ASCII punctuation: no token holds some of both.
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+
+# Byte-level tokenizers show each byte as a character: visible Latin-1 ones as themselves, the others from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SHOWN = dict(zip(sorted(set(range(256)) - _VISIBLE), range(0x100, 0x200)))
+
+
+def _byte_characters(text: str) -> str:
+    return text.encode().decode("latin-1").translate(_SHOWN)
+
 
-class CachedEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file."""
+class CachedEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file.
+
+    As a dictionary it holds the ids of words that follow a space.  The first
+    words seen stay, since frequent words come early; once too many others had
+    to be encoded, the texts have changed and it starts anew.
+    """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._after_space = lru_cache(MAX_WORDS)(self._encode_after_space)
+        self._model = self._tokenizer.model
+        self._marks: dict[str, bytes] = {}
+        self._not_kept = 0
+        self._form = self._letters_form()
+
+    def _letters_form(self) -> tuple[str, bool] | None:
+        """What the model sees before the letters of a word, and whether they are lower-cased.
+
+        None if the tokenizer changes or splits letters in another way.
+        """
+        normalizer, splitter, sample = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, "anÉÿBcD"
+        text = normalizer.normalize_str(f" {sample}") if normalizer else f" {sample}"
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else []
+        forms = [(before, lower) for before in ("", _byte_characters(" ")) for lower in (False, True)]
+        return next((f for f in forms if pieces == [f[0] + _byte_characters(sample.lower() if f[1] else sample)]), None)
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _encode_marks(self, marks: str) -> bytes:
+        if len(marks) > 2:
+            return self._encode_whole(marks)
+        if marks not in self._marks:
+            self._marks[marks] = self._encode_whole(marks)
+        return self._marks[marks]
+
     def _encode_after_space(self, word: str) -> bytes:
-        return self._encode_whole(" " + word)
+        plain = _LETTERS.fullmatch(word) if self._form else None
+        if not plain:
+            return self._encode_whole(" " + word)
+        letters, marks = plain.groups()
+        if marks:
+            return self[letters] + self._encode_marks(marks)
+        before, lower = self._form
+        piece = before + _byte_characters(letters.lower() if lower else letters)
+        return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
 
-    def _encode(self, text: str) -> bytes:
-        first, *words = _WORD_START.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
-        if max(map(len, words), default=0) <= MAX_WORD_CHARS:
-            ids = map(self._after_space, words)
-        else:
-            ids = (self._after_space(w) if len(w) <= MAX_WORD_CHARS else self._encode_after_space(w) for w in words)
-        return self._encode_whole(first) + b"".join(ids)
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode_after_space(word)
+        if len(word) <= MAX_WORD_CHARS:
+            if len(self) < MAX_WORDS:
+                self[word] = ids
+            else:
+                self._not_kept += 1
+                if self._not_kept > 4 * MAX_WORDS:
+                    self.clear()
+                    self._not_kept = 0
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text; NULL counts as empty."""
-        return (self._encode(text or "") for text in texts)
+        for text in texts:
+            text = text or ""
+            first, *words = _WORD_START.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
+            yield self._encode_whole(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
