@@ -19,6 +19,6 @@ def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_WORDS", 2)  # words are forgotten and learned again
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    got = encoding.CachedEncoder(path).encode(TEXTS * 2)
-    for text, ids in zip(TEXTS * 2, got, strict=True):
+    got = encoding.CachedEncoder(path).encode(TEXTS * 4)
+    for text, ids in zip(TEXTS * 4, got, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids

@@ -20,9 +20,12 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers, and the longest of them.
-MAX_WORDS = 250_000
+MAX_WORDS = 500_000
 MAX_WORD_CHARS = 100
 
+# Marks that tell, by a word's hash, whether it may have been seen before.
+SEEN_MARKS = 2**22
+
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _WORD_START = re.compile(r" (?<=\S )")
 
@@ -41,18 +44,23 @@ def _byte_characters(text: str) -> str:
 class CachedEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file.
 
-    As a dictionary it holds the ids of words that follow a space.  The first
-    words seen stay, since frequent words come early; once too many others had
-    to be encoded, the texts have changed and it starts anew.
+    As a dictionary it holds the ids of words that follow a space.  A word
+    enters when it is seen again, since many words never are, and stays.  Once
+    the dictionary is full and too many other words had to be encoded, the
+    texts have changed and it starts anew.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._marks: dict[str, bytes] = {}
-        self._not_kept = 0
+        self._forget()
         self._form = self._letters_form()
 
+    def _forget(self) -> None:
+        self.clear()
+        self._seen, self._not_kept = bytearray(SEEN_MARKS), 0
+
     def _letters_form(self) -> tuple[str, bool] | None:
         """What the model sees before the letters of a word, and whether they are lower-cased.
 
@@ -87,14 +95,15 @@ class CachedEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode_after_space(word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self) < MAX_WORDS:
-                self[word] = ids
-            else:
-                self._not_kept += 1
-                if self._not_kept > 4 * MAX_WORDS:
-                    self.clear()
-                    self._not_kept = 0
+        mark = hash(word) % SEEN_MARKS
+        if not self._seen[mark]:
+            self._seen[mark] = 1
+        elif len(self) >= MAX_WORDS:
+            self._not_kept += 1
+            if self._not_kept > 4 * MAX_WORDS:
+                self._forget()
+        elif len(word) <= MAX_WORD_CHARS:
+            self[word] = ids
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
