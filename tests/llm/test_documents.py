@@ -233,10 +233,21 @@ def test_edits_and_sketches(docs, rows, empty):
     assert longest["near_next"] == 1.0 and 0.4 < longest["near_edited"] < 1.0
     words = texts[6].split()
     exact = {xxh64_intdigest(" ".join(words[i : i + 5]).encode()) for i in range(len(words) - 4)}
-    assert 0.5 < len(longest["fingerprint"]) / 16 / (len(exact) / 8) < 2
+    assert 0.5 < len(longest["fingerprint"]) / 16 / (len(exact) * sketches.FRACTION) < 2
     assert sketches.compare_with_edits(empty).count() == 0
 
 
+def test_overlap_of_short_texts_is_seen(spark):
+    # Word salad made up for the test: 14 words, alone, with a changed end and inside a longer text.
+    rng = np.random.default_rng(7)
+    made = [rng.integers(0, 10**6, 100).astype(str).tolist() for _ in range(400)]
+    texts = spark.createDataFrame([(" ".join(w[:14]), " ".join(w[:11] + w[20:23]), " ".join(w)) for w in made], "short string, changed string, long string")
+    short, changed, long = (sketches.sketch(texts[c]) for c in texts.columns)
+    got = texts.select(sketches.likeness(short, changed).alias("near"), sketches.containment(short, long).alias("inside")).collect()
+    assert sum(r["near"] == 0 for r in got) < 0.03 * len(got)
+    assert sum(r["inside"] == 0 for r in got) < 0.01 * len(got)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     made = [(i, rng.normal(size=8).round(1).tolist()) for i in range(700)]

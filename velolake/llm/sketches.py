@@ -6,6 +6,9 @@ of very unequal documents can be compared, and the union of two sketches is
 the sketch of both documents together.  The least hash is always kept, so that
 no text with words has an empty sketch.
 
+Half of the hashes are kept.  Estimates for short texts stay rough: of two
+texts that share n shingles, up to one pair in 2^n seems to share none.
+
 All of it runs as Spark SQL expressions.
 """
 
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from velolake.operators.sequence import with_previous
 
 WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2
 
 
 def sketch(text: Column, words: int = WORDS, fraction: float = FRACTION) -> Column:
@@ -35,12 +38,12 @@ def sketch(text: Column, words: int = WORDS, fraction: float = FRACTION) -> Colu
         return F.transform(F.array(hashes), lambda h: F.filter(F.array_union(F.filter(h, lambda x: x < F.lit(threshold)), F.array(F.array_min(h))), lambda x: x.isNotNull()))[0]
 
     # The one-element arrays give an intermediate result a name, so that it is computed once.
-    return F.array_sort(F.transform(F.array(found), kept)[0])
+    return F.sort_array(F.transform(F.array(found), kept)[0])
 
 
 def as_text(hashes: Column) -> Column:
     """A sketch as text: 16 hex digits per hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -69,28 +72,23 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     next larger doc_id; rows without a doc_id are left out.
     """
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lengths = texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("n"))
-    order = with_previous(lengths.withColumn("all", F.lit(0)), "all", ["doc_id"], ["doc_id", "n"])
-    last = lengths.agg(F.max(F.struct("doc_id", "n"))).first()[0] or (None, None)
-    # Each document hands its beginning to the one before it.
-    before = order.select(
-        "doc_id",
-        F.coalesce("prev_doc_id", F.lit(last[0])).alias("reader"),
-        F.coalesce("prev_n", F.lit(last[1])).alias("reader_n"),
-    )
-    hashed = texts.withColumn("hashes", sketch(F.col("text")))
-    one_each = Window.partitionBy("reader").orderBy(F.xxhash64("beginning", "next_hashes"))
+    ids = texts.select("doc_id", F.lit(0).alias("all")).distinct()
+    order = with_previous(ids, "all", ["doc_id"], ["doc_id"])
+    last = ids.agg(F.max("doc_id")).first()[0]
+    # Each document hands its text to the one before it.  Sketches are made afterwards: they compress worse than text.
+    before = order.select("doc_id", F.coalesce("prev_doc_id", F.lit(last)).alias("reader"))
+    one_each = Window.partitionBy("reader").orderBy(F.xxhash64("next_text"))
     following = (
-        hashed.join(before, "doc_id")
-        .select("reader", F.substring("text", F.lit(1), F.floor(F.col("reader_n") / 4).cast("int")).alias("beginning"), F.col("hashes").alias("next_hashes"))
+        texts.join(before, "doc_id")
+        .select("reader", F.col("text").alias("next_text"))
         .withColumn("_nth", F.row_number().over(one_each))
         .filter("_nth = 1")
     )
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("beginning", F.lit(1), quarter))
-    pairs = hashed.join(following, F.col("doc_id") == F.col("reader")).withColumn("edited", edited)
-    pairs = pairs.withColumn("edited_hashes", sketch(F.col("edited")))
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
+    pairs = texts.join(following, F.col("doc_id") == F.col("reader")).withColumn("edited", edited)
+    pairs = pairs.select("doc_id", "text", "edited", *[sketch(F.col(t)).alias(h) for t, h in (("text", "hashes"), ("edited", "edited_hashes"), ("next_text", "next_hashes"))])
     return pairs.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
