@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -248,6 +249,14 @@ def test_overlap_of_short_texts_is_seen(spark):
     assert sum(r["inside"] == 0 for r in got) < 0.01 * len(got)
 
 
+def test_texts_without_a_doc_id_get_their_fingerprint(spark):
+    frame = spark.createDataFrame([(1, "a b c d e f g"), (2, "x"), (None, "a b c d e f g"), (None, None)], "doc_id long, text string")
+    named, *_, unnamed, textless = sketches.compare_with_edits(frame).orderBy(F.col("doc_id").asc_nulls_last(), F.desc("n_chars")).collect()
+    assert (unnamed["doc_id"], unnamed["n_chars"], unnamed["fingerprint"]) == (None, 13, named["fingerprint"])
+    assert (textless["doc_id"], textless["n_chars"], textless["fingerprint"]) == (None, 0, "")
+    assert {unnamed[c] for c in unnamed.asDict() if c.startswith(("edited", "near", "contained"))} == {None}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     made = [(i, rng.normal(size=8).round(1).tolist()) for i in range(700)]

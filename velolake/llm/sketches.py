@@ -69,9 +69,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     last comes the first.  ``near_edited`` and ``near_next`` compare the
     document with its edited text and with the next document.  NULL texts are
     empty.  Where rows share a doc_id, each is compared with one row of the
-    next larger doc_id; rows without a doc_id are left out.
+    next larger doc_id.  Rows without a doc_id have no place in that order:
+    they get their fingerprint, and NULL for all that needs an edited text or
+    a next document.
     """
-    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = every.filter("doc_id is not null")
     ids = texts.select("doc_id", F.lit(0).alias("all")).distinct()
     order = with_previous(ids, "all", ["doc_id"], ["doc_id"])
     last = ids.agg(F.max("doc_id")).first()[0]
@@ -89,7 +92,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
     pairs = texts.join(following, F.col("doc_id") == F.col("reader")).withColumn("edited", edited)
     pairs = pairs.select("doc_id", "text", "edited", *[sketch(F.col(t)).alias(h) for t, h in (("text", "hashes"), ("edited", "edited_hashes"), ("next_text", "next_hashes"))])
-    return pairs.select(
+    compared = pairs.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
@@ -100,3 +103,5 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         containment(F.col("hashes"), F.col("edited_hashes")).alias("contained_edited"),
         containment(F.col("hashes"), F.col("next_hashes")).alias("contained_next"),
     )
+    unnamed = every.filter("doc_id is null").select("doc_id", n.cast("long").alias("n_chars"), as_text(sketch(F.col("text"))).alias("fingerprint"))
+    return compared.unionByName(unnamed, allowMissingColumns=True)
