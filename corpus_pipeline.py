@@ -17,10 +17,16 @@ from velolake.settings import fresh_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL texts and those without letters."""
+    """Drop documents without a recognisable language: NULL texts and those without letters.
+
+    The same ones go if no document has a label to learn languages from.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
+    network = language.train(docs, labels)
+    if network is None:
+        return docs.filter(language.has_letters(F.col("text")))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    guessed = language.identify(rows, language.train(docs, labels))
+    guessed = language.identify(rows, network)
     return guessed.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from velolake.llm import language, personal_data, toxicity
 from velolake.llm.queries import held_out
 
@@ -40,6 +42,13 @@ def test_no_labels_no_language(texts):
     assert {(r["lang_pred"], r["score"]) for r in rows} == {("und", 0.0)}
 
 
+def test_unlabelled_corpus_keeps_its_texts(spark, texts):
+    unlabelled = texts.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "")
+    assert kept.columns == texts.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(600), 1_003, 1_003]
+
+
 def test_fast_lookup_equals_the_trained_filters():
     network = language.ByteNetwork(["a", "b"])
     data = np.random.default_rng(2).integers(0, 256, (5, language.WINDOW)).astype("u1")

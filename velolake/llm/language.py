@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm.samples import labelled_texts
@@ -140,6 +140,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Byte
     return network
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for NULL."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` plus ``lang_pred`` and ``score``, the probability of that language.
 
