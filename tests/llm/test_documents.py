@@ -91,10 +91,16 @@ def test_bucket_with_too_many_fingerprints_is_cut_again(spark):
 def test_repeated_and_unnamed_rows_stay_defined(spark, empty):
     frame = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, None)], "doc_id long, text string")
     assert [r["component_id"] for r in simhash.near_duplicates(frame).orderBy("doc_id").collect()].count(1) == 4
-    assert sorted(str(r["doc_id"]) for r in simhash.keep_one_each(frame).collect()) == ["1", "None", "None"]
+    assert sorted(str(r["doc_id"]) for r in simhash.keep_one_each(frame).collect()) == ["1", "None"]
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_every_group_stays_whatever_its_doc_id(spark):
+    rows = [(1, "a b c d"), (1, "some other words"), (None, "a b c d"), (None, "p q r s t"), (None, "p q r s t"), (None, "P q r s t")]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"].lower()) for r in kept) == [("1", "a b c d"), ("1", "some other words"), ("None", "p q r s t")]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows, empty):
     got = sharding.shard_documents(docs, shards=3).collect()
     text = {r[0]: r[1] or "" for r in rows}

@@ -23,7 +23,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -199,17 +199,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
 
 
 def keep_one_each(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with only the document of least doc_id of every near-duplicate group.
+    """``docs`` with only one row of every near-duplicate group.
 
-    Of rows that repeat that doc_id one stays.  Rows without a doc_id cannot be
-    told apart by it, so all of them stay.
+    The row of least doc_id stays, one without a doc_id only if no other has
+    one; a hash of the row decides between equal doc_ids.
     """
-    found = near_duplicates(docs.filter("doc_id is not null"), words, radius)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    named = rows.join(kept, F.col("_id") == F.col("doc_id")).drop("doc_id")
-    # One of the rows with a doc_id: the partitioning by doc_id is there already.
-    first = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64("_row")))
-    named = named.withColumn("_nth", first).filter("_nth = 1")
-    return named.select("_row.*").unionByName(docs.filter("doc_id is null"))
-
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Hashes pass over NULLs, so where they are is hashed too.
+    content = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), content.alias("content"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, radius)
+    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    # Exact repeats share a key; they are dropped before the shuffle, so that many of them make no large task.
+    rows = docs.select(key.alias("_key"), F.struct(*columns).alias("_row")).dropDuplicates(["_key"])
+    return rows.join(kept, "_key").select("_row.*")
