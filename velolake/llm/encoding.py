@@ -1,122 +1,121 @@
-"""Token ids of many texts by the tokenizers library, remembering the words it has encoded.
-
-Natural text repeats its words, and encoding a word costs far more than
-looking it up.  A text is cut only before a space that follows something other
-than white space.  No token can cross there for tokenizers that split words
-from white space before they merge, as byte-level and word-end BPE files do.
-
-A new word of letters alone reaches the tokenizer's model as one piece, so it
-is handed to the model directly, without normalising and splitting it first.
+"""Token ids of many texts as the tokenizers library gives them, at a fraction of its cost.
+
+Two common kinds of tokenizer file are byte-pair encodings whose merges stand
+in the order of their ids: byte-level files, and word-end files, which end
+every word with ``</w>``.  tiktoken applies the same merges several times as
+fast, given the file's own vocabulary.  Files of any other kind, and the few
+texts whose characters could be read in two ways, go to tokenizers itself, so
+the ids are always those of the file.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-# Words whose ids a Python worker remembers, and the longest of them.
-MAX_WORDS = 500_000
-MAX_WORD_CHARS = 100
+# How the two kinds of files cut a text into pieces that no token crosses.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_END_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Marks that tell, by a word's hash, whether it may have been seen before.
-SEEN_MARKS = 2**22
+# What those files say about normalising and splitting, without options that change nothing here.
+_WORD_END_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_WORD_START = re.compile(r" (?<=\S )")
+# Ends a word in the texts and vocabulary handed to tiktoken; texts that hold it go to tokenizers.
+_WORD_END = "\x01"
 
-# Latin letters, then ASCII punctuation: no token holds some of both.
-_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+# Lower-casing this letter depends on its neighbours in Python, but not in tokenizers.
+_SIGMA = "Σ"
 
-# Byte-level tokenizers show each byte as a character: visible Latin-1 ones as themselves, the others from U+0100 on.
+# Byte-level files show each byte as a character: visible Latin-1 ones as themselves, the others from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SHOWN = dict(zip(sorted(set(range(256)) - _VISIBLE), range(0x100, 0x200)))
+_SHOWN = dict(zip(sorted(set(range(256)) - _VISIBLE), range(0x100, 0x200))) | {b: b for b in _VISIBLE}
+_BYTES = {chr(shown): byte for byte, shown in _SHOWN.items()}
 
 
-def _byte_characters(text: str) -> str:
-    return text.encode().decode("latin-1").translate(_SHOWN)
+def token_bytes(token: str) -> bytes:
+    """The bytes that a byte-level vocabulary entry stands for."""
+    return bytes(map(_BYTES.__getitem__, token))
 
 
-class CachedEncoder(dict):
+class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file.
 
-    As a dictionary it holds the ids of words that follow a space.  A word
-    enters when it is seen again, since many words never are, and stays.  Once
-    the dictionary is full and too many other words had to be encoded, the
-    texts have changed and it starts anew.
+    With ``specials_as_text`` the strings of special tokens are ordinary text
+    where they occur in a text, otherwise they become their ids.
     """
 
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        self._marks: dict[str, bytes] = {}
-        self._forget()
-        self._form = self._letters_form()
-
-    def _forget(self) -> None:
-        self.clear()
-        self._seen, self._not_kept = bytearray(SEEN_MARKS), 0
-
-    def _letters_form(self) -> tuple[str, bool] | None:
-        """What the model sees before the letters of a word, and whether they are lower-cased.
-
-        None if the tokenizer changes or splits letters in another way.
-        """
-        normalizer, splitter, sample = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, "anÉÿBcD"
-        text = normalizer.normalize_str(f" {sample}") if normalizer else f" {sample}"
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else []
-        forms = [(before, lower) for before in ("", _byte_characters(" ")) for lower in (False, True)]
-        return next((f for f in forms if pieces == [f[0] + _byte_characters(sample.lower() if f[1] else sample)]), None)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_marks(self, marks: str) -> bytes:
-        if len(marks) > 2:
-            return self._encode_whole(marks)
-        if marks not in self._marks:
-            self._marks[marks] = self._encode_whole(marks)
-        return self._marks[marks]
-
-    def _encode_after_space(self, word: str) -> bytes:
-        plain = _LETTERS.fullmatch(word) if self._form else None
-        if not plain:
-            return self._encode_whole(" " + word)
-        letters, marks = plain.groups()
-        if marks:
-            return self[letters] + self._encode_marks(marks)
-        before, lower = self._form
-        piece = before + _byte_characters(letters.lower() if lower else letters)
-        return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_after_space(word)
-        mark = hash(word) % SEEN_MARKS
-        if not self._seen[mark]:
-            self._seen[mark] = 1
-        elif len(self) >= MAX_WORDS:
-            self._not_kept += 1
-            if self._not_kept > 4 * MAX_WORDS:
-                self._forget()
-        elif len(word) <= MAX_WORD_CHARS:
-            self[word] = ids
-        return ids
+    def __init__(self, path: str, specials_as_text: bool = False) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = specials_as_text
+        with open(path, encoding="utf-8") as file:
+            self._file = json.load(file)
+        self._specials = [] if specials_as_text else [t["content"] for t in self._file["added_tokens"]]
+        self._fast = self._byte_level() or self._word_end()
+        del self._file
+
+    def _vocabulary(self) -> dict[str, int] | None:
+        """Tokens and ids without special tokens, if ids follow the order of the merges."""
+        model = self._file["model"]
+        if model["type"] != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
+            return None
+        made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        special = {t["content"] for t in self._file["added_tokens"]}
+        return {t: i for t, i in model["vocab"].items() if t not in special} if made == sorted(made) else None
+
+    def _byte_level(self):
+        """An encoding function for byte-level files, None for others."""
+        splitter, vocabulary = self._file["pre_tokenizer"] or {}, self._vocabulary()
+        plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+        if not vocabulary or not plain or self._file["normalizer"] or self._file["model"]["end_of_word_suffix"]:
+            return None
+        ranks = {token_bytes(t): i for t, i in vocabulary.items()}
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def _word_end(self):
+        """An encoding function for word-end files, None for others."""
+        splitters, vocabulary = (self._file["pre_tokenizer"] or {}).get("pretokenizers", []), self._vocabulary()
+        steps = [n["type"] for n in (self._file["normalizer"] or {}).get("normalizers", [])]
+        pattern = splitters[0].get("pattern", {}).get("Regex") if splitters else None
+        if not vocabulary or steps != _WORD_END_NORMALIZERS or pattern != WORD_END_PIECES or self._file["model"]["end_of_word_suffix"] != "</w>":
+            return None
+        ranks = {}
+        for token, i in vocabulary.items():
+            ends = token.endswith("</w>") and token != "</w>"
+            ranks[token_bytes(token[:-4]) + _WORD_END.encode() if ends else token_bytes(token)] = i
+        merge = tiktoken.Encoding("word-end", pat_str=f"[^{_WORD_END}]+{_WORD_END}", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        words = regex.compile(WORD_END_PIECES)
+
+        def encode(text: str) -> list[int]:
+            if _WORD_END in text or _SIGMA in text:
+                return self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = words.findall(unicodedata.normalize("NFC", text).lower())
+            return merge(_WORD_END.join(found) + _WORD_END) if found else []
+
+        return encode
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of one text."""
+        if self._fast and not any(s in text for s in self._specials):
+            return self._fast(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text, as the tokenizer gives them for the whole text; NULL counts as empty."""
+        """The ids of each text; NULL counts as empty."""
         for text in texts:
-            text = text or ""
-            first, *words = _WORD_START.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
-            yield self._encode_whole(first) + b"".join(map(self.__getitem__, words))
+            yield array("I", self.ids(text or "")).tobytes()
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> CachedEncoder:
+def encoder(path: str, specials_as_text: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, kept for as long as the Python worker lives."""
     # Spark runs a worker per core; more threads in each would only wait for one another.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return CachedEncoder(path)
+    return TextEncoder(path, specials_as_text)
