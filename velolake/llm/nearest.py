@@ -10,20 +10,15 @@ no later candidate can enter, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.settings import ensure_checkpoint_dir
+from velolake.llm.vectors import finite, search_in_blocks
 
 PIVOTS = 48
 
-# Queries that are broadcast and searched at the same time.
-QUERIES_AT_ONCE = 2_048
-
 # Candidates that are bounded at the same time, and scored before the next stopping test.
 CANDIDATES_AT_ONCE = 4_096
 SCORED_AT_ONCE = 256
@@ -31,11 +26,7 @@ SCORED_AT_ONCE = 256
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
     """floor(scale * x) of every component; NULL where the vector or a component is NULL or not finite."""
-    def finite(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(F.coalesce(F.forall(vector, finite), F.lit(False)), whole)
+    return F.when(finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,51 +63,30 @@ class PivotSearch:
                 top = np.lexsort((names, -scores))[: self.k]
                 self.best[q], self.found[q] = scores[top], names[top]
 
-    def result(self) -> pd.DataFrame:
-        query = np.repeat(self.ids, self.k)
-        known = np.isfinite(self.best.ravel())
-        return pd.DataFrame({"query_id": query[known], "vec_id": self.found.ravel()[known], "score": self.best.ravel()[known].astype("i8")})
+    def result(self) -> pa.Table:
+        known = np.isfinite(self.best)
+        return pa.table({"query_id": np.repeat(self.ids, known.sum(1)), "vec_id": self.found[known], "score": self.best[known]})
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` highest inner products of every query.
 
-    Both tables have vec_id and vector, an array of whole numbers of one
-    length; rows with a NULL in either are left out.  A query's own vec_id is
-    no candidate, ties go to the smaller vec_id, and a query with fewer
-    candidates than ``k`` gets them all.  Repeated queries are searched once;
-    repeated candidates count once each.
+    Both tables have vec_id and vector, an array of whole numbers; rows with a
+    NULL in either are left out, and shorter vectors count as if they ended in
+    zeros.  A query's own vec_id is no candidate, ties go to the smaller
+    vec_id, and a query with fewer candidates than ``k`` gets them all.
+    Repeated queries are searched once; repeated candidates count once each.
 
-    Queries are broadcast in blocks of fixed size.  For every block each task
-    passes over its candidates and returns its own best ``k``.
+    Blocks of queries meet blocks of candidates in a shuffle.  Each block of
+    candidates has pivots of its own.
     """
-    spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
-    vectors = vectors.select("vec_id", "vector").filter("vec_id is not null and vector is not null")
-    queries = queries.select("vec_id", "vector").filter("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
-    pivots = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).collect()]
-    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE) * 5 // 4)
-    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).checkpoint()
-    found = None
-    for block in range(blocks):
-        rows = blocked.filter(F.col("block") == block).orderBy("vec_id").collect()
-        if not rows:
-            continue
-        shared = spark.sparkContext.broadcast(
-            (np.array([r["vec_id"] for r in rows], "i8"), np.array([r["vector"] for r in rows], "f8"), np.array(pivots, "f8"))
-        )
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            best = PivotSearch(*shared.value, k)
-            for batch in batches:
-                for start in range(0, len(batch), CANDIDATES_AT_ONCE):
-                    part = batch.iloc[start : start + CANDIDATES_AT_ONCE]
-                    best.offer(part["vec_id"].to_numpy("i8"), np.stack(part["vector"]).astype("f8"))
-            yield best.result()
-
-        some = vectors.mapInPandas(search, "query_id long, vec_id long, score long")
-        found = some if found is None else found.unionByName(some)
-    if found is None:
-        found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, offered: np.ndarray) -> pa.Table:
+        best = PivotSearch(query_ids, asked, offered[:PIVOTS], k)
+        for start in range(0, len(ids), CANDIDATES_AT_ONCE):
+            best.offer(ids[start : start + CANDIDATES_AT_ONCE], offered[start : start + CANDIDATES_AT_ONCE])
+        return best.result()
+
+    named = [t.select("vec_id", "vector").filter("vec_id is not null and vector is not null") for t in (vectors, queries)]
+    found = search_in_blocks(named[0], named[1].dropDuplicates(["vec_id"]), k, search)
+    return found.withColumn("score", F.col("score").cast("long"))

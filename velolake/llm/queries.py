@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm import (
+    alignment,
+    collisions,
     language,
     mixing,
     nearest,
@@ -22,7 +24,9 @@ from velolake.llm import (
     sketches,
     token_files,
     toxicity,
+    whitening,
 )
+from velolake.llm.vectors import finite
 from velolake.settings import fresh_dir
 
 
@@ -117,3 +121,38 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     texts = docs.select("doc_id", "text")
     found = language.identify(texts, language.train(texts, labels))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read_documents(spark, source_dir), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the 32 widest directions of all, each scaled to unit variance."""
+    table = spark.read.parquet(f"{source_dir}/embeddings.parquet").filter(finite(F.col("embedding")))
+    # Fixed-point numbers keep sums exact.
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = table.select("vec_id", whole.alias("vector"))
+    model = whitening.fit(vectors, components=32)
+    rows = whitening.whiten(vectors, model).select("vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About the twenty greatest inner products of every twentieth embedding with all others."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+    return collisions.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
