@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake import settings
 from velolake.plans import (
+    concurrency,
     fleet,
+    incremental,
     lake_build,
+    mart,
     network,
     profiling,
     quality,
@@ -23,10 +26,11 @@ from velolake.plans import (
     reports,
     sketches,
     staging,
+    station_groups,
     warehouse,
 )
 from velolake.plans.model import JourneyModel
-from velolake.schemas import STAR_SCHEMA
+from velolake.schemas import FACT_JOURNEYS, STAR_SCHEMA
 from velolake.sources import lake, raw
 
 
@@ -99,6 +103,41 @@ def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_all(spark, source_dir, settings.lake_root(spark))
 
 
+def build_lake_from_files(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """Build the lake from delivered files and report rows and control totals per table and month.
+
+    ``delivery_dir`` holds the folders ``journeys`` (CSV extracts, also in
+    folders of their own), ``docking_stations`` (the CSV list) and ``weather``
+    (a JSON document per file).
+    """
+    root, folder = settings.lake_root(spark), delivery_dir.rstrip("/")
+    lake_build.build_lake(
+        spark,
+        raw.read_journey_csv(spark, f"{folder}/journeys"),
+        raw.read_station_csv(spark, f"{folder}/docking_stations"),
+        raw.read_weather_json(spark, f"{folder}/weather"),
+        root,
+    )
+    return lake_build.control_totals(spark, root)
+
+
+def daily_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append each arrival day's new journeys to the lake's journey, time and distance tables; report the days."""
+    return incremental.load_days(spark, settings.lake_root(spark), raw.read_journeys(spark, source_dir), raw.read_station_list(spark, source_dir))
+
+
+def build_journey_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one wide row per journey, with calendar, stations, distance and weather, to the lake."""
+    m = _model(spark, source_dir)
+    return mart.build_journey_mart(m.facts, m.stations, m.weather, settings.lake_root(spark))
+
+
+def station_route_distance_lookup_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journey distances looked up per pair of stations beside those computed per journey."""
+    m = _model(spark, source_dir)
+    return mart.route_distance_lookup_join(m.distances(), m.stations)
+
+
 def _lake_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five tables of the configured lake, untouched; without one, of a lake built in a fresh folder."""
     root = _built_lake(spark)
@@ -135,10 +174,16 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the lake, reset a fresh warehouse, validate and load it, then check it."""
     tables = _lake_tables(spark, source_dir)
     database = spark.conf.get(settings.WAREHOUSE_DB_CONF, None) or warehouse.DEFAULT_DATABASE
-    warehouse.reset_warehouse(spark, settings.fresh_dir(spark, "warehouse"), database)
+    warehouse.reset_warehouse(spark, settings.fresh_dir(spark, "warehouse"), database, tables[FACT_JOURNEYS.name].count())
     return warehouse.load_warehouse(spark, tables, database)
 
 
+def reload_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the warehouse's contents with the lake's valid rows, set the others aside and check every table."""
+    database = spark.conf.get(settings.WAREHOUSE_DB_CONF, None) or warehouse.DEFAULT_DATABASE
+    return warehouse.reload_warehouse(spark, _lake_tables(spark, source_dir), settings.fresh_dir(spark, "warehouse"), database)
+
+
 # ---- monthly, distance and weather reports ------------------------------------
 
 
@@ -302,6 +347,16 @@ def station_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.station_name_drift(m.journey_lines, m.stations)
 
 
+def station_usage_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations grouped by the hours at which journeys start there."""
+    return station_groups.station_usage_groups(_model(spark, source_dir).facts)
+
+
+def peak_concurrent_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day the most journeys under way at once, to size the fleet."""
+    return concurrency.peak_concurrent_journeys(_model(spark, source_dir).facts)
+
+
 # ---- fleet --------------------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
 """Incremental maintenance of the fact table from new batches of journey lines.
 
-Three policies, all on the partitioned lake table:
+Four policies, all on the partitioned lake tables:
 
 * ``append_new_journeys`` appends only rentals the table does not hold yet;
   rerunning a batch adds nothing.
@@ -9,6 +9,8 @@ Three policies, all on the partitioned lake table:
 * ``upsert_corrected_journeys`` replaces rentals re-sent in the batch by their
   most recently delivered version and inserts new ones, rewriting only the
   months that hold a changed or new rental.
+* ``load_days`` appends whole arrival days to the journey, time and distance
+  tables; rerunning a day adds nothing and completes one that broke off.
 
 Rental ids match NULL-safely (NULL is one rental id).  Where a job rewrites
 partitions it also reads, the merged rows are first checkpointed to the
@@ -17,14 +19,18 @@ shared checkpoint folder, which cuts the read from the rewritten files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.calendar import ntz_micros
 from velolake.operators.broadcast import bounded_broadcast
 from velolake.operators.dedup import first_per_key
+from velolake.operators.replicate import replicate_rows
+from velolake.plans.lake_build import distance_table, station_dim_table, time_dim_table
 from velolake.plans.staging import STAGE_ORDER, after_cutoff, parse_journey_lines, stage_journeys, with_start_parts
-from velolake.schemas import FACT_COLUMNS, FACT_JOURNEYS
+from velolake.schemas import DIM_JOURNEY_DISTANCES, DIM_TIME, FACT_COLUMNS, FACT_JOURNEYS, TableSpec
 from velolake.settings import DEFAULT_CUTOFF, ensure_checkpoint_dir
 from velolake.sources import lake
 
@@ -69,6 +75,14 @@ def append_new_journeys(
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
 
 
+def _replace_months(spark: SparkSession, lake_root: str, rows: DataFrame, months: DataFrame) -> None:
+    """Let the fact table's ``months`` hold exactly ``rows``, which must not depend on the table any more."""
+    # Months are few: one row per calendar month that a batch affects.
+    emptied = months.join(rows, MONTH, "left_anti").collect()
+    lake.overwrite_partitions(rows, FACT_JOURNEYS, lake_root)
+    lake.clear_partitions(spark, FACT_JOURNEYS, lake_root, [tuple(m[c] for c in MONTH) for m in emptied])
+
+
 def refresh_month_partitions(
     spark: SparkSession,
     lake_root: str,
@@ -76,10 +90,15 @@ def refresh_month_partitions(
     batch_lines: DataFrame,
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Rebuild the start months the batch touches from all lines; keep every other month."""
+    """Rebuild the start months the batch touches from all lines; keep every other month.
+
+    A touched month can end up empty, where all of its journeys turn out to
+    have started in another one.
+    """
     touched = bounded_broadcast(stage_journeys(batch_lines, cutoff).select(*MONTH).distinct())
-    rebuilt = stage_journeys(all_lines, cutoff).join(touched, MONTH, "left_semi")
-    lake.overwrite_partitions(rebuilt, FACT_JOURNEYS, lake_root)
+    ensure_checkpoint_dir(spark)
+    rebuilt = stage_journeys(all_lines, cutoff).join(touched, MONTH, "left_semi").checkpoint()
+    _replace_months(spark, lake_root, rebuilt, touched)
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
 
 
@@ -114,8 +133,68 @@ def upsert_corrected_journeys(
     merged = kept.unionByName(incoming)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    # Months are few: one row per calendar month that the batch affects.
-    emptied = affected.join(merged, MONTH, "left_anti").collect()
-    lake.overwrite_partitions(merged, FACT_JOURNEYS, lake_root)
-    lake.clear_partitions(spark, FACT_JOURNEYS, lake_root, [tuple(m[c] for c in MONTH) for m in emptied])
+    _replace_months(spark, lake_root, merged, affected)
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
+
+
+def _missing_times(facts: DataFrame, times: DataFrame) -> DataFrame:
+    """Time rows that ``times`` lacks: it needs as many of each start as there are journeys."""
+    wanted = facts.groupBy("rental_start_date").agg(F.count("*").alias("_wanted"))
+    held = times.groupBy("rental_start_date").agg(F.count("*").alias("_held"))
+    short = wanted.join(held, "rental_start_date", "left").withColumn("_n", F.col("_wanted") - F.coalesce("_held", F.lit(0)))
+    return time_dim_table(replicate_rows(short.filter("_n > 0").select("rental_start_date", "_n"), "_n"))
+
+
+def load_days(
+    spark: SparkSession, lake_root: str, lines: DataFrame, station_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Append the journeys of ``lines`` that the lake lacks, as if day by day of their arrival; report each day.
+
+    A rental keeps the values of the first day that delivered it validly, so
+    later corrections change nothing.  The time and distance tables get the
+    rows of the new journeys, and those that an earlier run over the same days
+    did not come to write.  All days are loaded in one pass, with the same
+    result as one run per day in their order.
+
+    One row per day with lines: load_date, lines_received, journeys_added,
+    distances_added and journeys_total, the journeys in the lake after that day.
+    """
+    ensure_checkpoint_dir(spark)
+    dated = lines.withColumn("_day", F.to_date("arrived_at"))
+    parsed = after_cutoff(parse_journey_lines(dated, keep=("_day",)), cutoff).withColumn("_order", F.unix_date("_day"))
+    staged = with_start_parts(first_per_key(parsed.drop("_day"), "rental_id", ["_order", *STAGE_ORDER]))
+    held = lake.read_or_empty(spark, FACT_JOURNEYS, lake_root)
+    before = held.count()
+    keys = _keys(rows_matching_batch_ids(held, lines), "_held").withColumn("_new", F.lit(False))
+    staged = staged.join(keys, F.col("rental_id").eqNullSafe(F.col("_held")), "left")
+    staged = staged.select(*FACT_COLUMNS, "_order", F.coalesce("_new", F.lit(True)).alias("_new")).checkpoint()
+    new = staged.filter("_new")
+    lake.write_table(new, FACT_JOURNEYS, lake_root, mode="append")
+
+    # Only months that the lines touch can lack rows.  They are few, so they become a filter that prunes folders.
+    months = [tuple(m) for m in staged.select(*MONTH).distinct().collect()]
+
+    def of_months(spec: TableSpec) -> DataFrame:
+        table = lake.read_or_empty(spark, spec, lake_root)
+        if not lake.table_exists(spark, spec, lake_root):
+            return table
+        year, month = (F.col(c) for c in spec.partition_copies)
+        wanted = reduce(Column.__or__, [(year == y) & (month == m) for y, m in months], F.lit(False))
+        return lake.read_table_with_partitions(spark, spec, lake_root).filter(wanted).select(*spec.column_names)
+
+    facts = of_months(FACT_JOURNEYS)
+    times = _missing_times(facts, of_months(DIM_TIME)).checkpoint()
+    located = distance_table(facts, station_dim_table(station_lines))
+    distances = located.join(of_months(DIM_JOURNEY_DISTANCES).select("rental_id"), "rental_id", "left_anti").checkpoint()
+    lake.write_table(times, DIM_TIME, lake_root, mode="append")
+    lake.write_table(distances, DIM_JOURNEY_DISTANCES, lake_root, mode="append")
+
+    # From here on there is one row per day.
+    received = dated.groupBy(F.unix_date("_day").alias("_order")).agg(F.count("*").alias("lines_received"))
+    added = new.groupBy("_order").agg(F.count("*").alias("journeys_added"))
+    measured = staged.join(distances.select("rental_id"), "rental_id", "left_semi").groupBy("_order").agg(F.count("*").alias("distances_added"))
+    report = received.join(added, "_order", "left").join(measured, "_order", "left").na.fill(0)
+    total = F.lit(before) + F.sum("journeys_added").over(Window.orderBy("_order"))
+    return report.select(
+        F.date_from_unix_date("_order").alias("load_date"), "lines_received", "journeys_added", "distances_added", total.alias("journeys_total")
+    )

@@ -9,6 +9,8 @@ build; distances are derived from the written fact and station tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +133,30 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and a control total per lake table, year and month, to compare with the sender's figures.
+
+    The month is that of the journey's start or of the weather; the station
+    table and undated weather have none.  ``control_total`` sums one telling
+    column per table and is NULL where that column holds no value.
+    """
+    start = ("rental_start_year", "rental_start_month")
+    summed = {
+        DIM_DOCKING_STATIONS: (None, None, "docking_points"),
+        FACT_JOURNEYS: (*start, "rental_duration_seconds"),
+        DIM_TIME: ("year", "month", "hour"),
+        DIM_JOURNEY_DISTANCES: (*start, "journey_distance_km"),
+        DIM_DAILY_WEATHER: ("year", "month", "avg_temp"),
+    }
+    parts = []
+    for spec, (year, month, value) in summed.items():
+        month_of = [(F.col(c) if c else F.lit(None)).cast("int").alias(name) for c, name in ((year, "year"), (month, "month"))]
+        rows = lake.read_table(spark, spec, root).select(F.lit(spec.name).alias("table_name"), *month_of, F.col(value).alias("_value"))
+        totals = F.count("*").alias("row_count"), F.sum("_value").cast("double").alias("control_total")
+        parts.append(rows.groupBy("table_name", "year", "month").agg(*totals))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_lake(
     spark: SparkSession,
     journey_lines: DataFrame,
@@ -140,12 +166,7 @@ def build_lake(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Write all five lake tables, replacing earlier contents; report row counts."""
-    build_station_dim(spark, station_lines, root)
-    build_fact_journeys(spark, journey_lines, root, cutoff)
-    build_time_dim(spark, root)
-    build_journey_distances(spark, root)
-    build_weather_dim(spark, weather_docs, root)
-    return table_row_counts(spark, root)
+    return _write_tables(spark, journey_lines, station_lines, weather_docs, root, cutoff, written=[])
 
 
 def resume_lake_build(
@@ -156,25 +177,39 @@ def resume_lake_build(
     root: str,
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Finish a lake build that stopped part-way.
+    """Finish a lake build over the same inputs that stopped part-way.
 
-    Tables are built in a fixed order.  Those that the stopped build finished
-    are kept: each was committed, and not before the one ahead of it.  From the
-    first table on that is missing, partly written or left by an older build,
-    everything is written anew, so the lake ends exactly as after one complete
-    build.
+    Tables that the stopped build had finished are kept.  All others are
+    written anew, whether they are missing, hold partial files or stem from an
+    older build, so the lake ends exactly as after one complete build.  If the
+    last build was not stopped, the whole lake is built.
     """
-    steps = [
-        (DIM_DOCKING_STATIONS, lambda: build_station_dim(spark, station_lines, root)),
-        (FACT_JOURNEYS, lambda: build_fact_journeys(spark, journey_lines, root, cutoff)),
-        (DIM_TIME, lambda: build_time_dim(spark, root)),
-        (DIM_JOURNEY_DISTANCES, lambda: build_journey_distances(spark, root)),
-        (DIM_DAILY_WEATHER, lambda: build_weather_dim(spark, weather_docs, root)),
-    ]
-    finished = [lake.completed_at(spark, spec, root) for spec, _ in steps]
-    kept = 0
-    while kept < len(steps) and finished[kept] and (kept == 0 or finished[kept] >= finished[kept - 1]):
-        kept += 1
-    for _, build in steps[kept:]:
-        build()
+    written = lake.unfinished_progress(spark, root)
+    return _write_tables(spark, journey_lines, station_lines, weather_docs, root, cutoff, written)
+
+
+def _write_tables(
+    spark: SparkSession,
+    journey_lines: DataFrame,
+    station_lines: DataFrame,
+    weather_docs: DataFrame,
+    root: str,
+    cutoff: str,
+    written: list[str],
+) -> DataFrame:
+    """Write the tables not yet ``written``, noting each one as soon as it is complete."""
+    steps = {
+        DIM_DOCKING_STATIONS.name: lambda: build_station_dim(spark, station_lines, root),
+        FACT_JOURNEYS.name: lambda: build_fact_journeys(spark, journey_lines, root, cutoff),
+        DIM_TIME.name: lambda: build_time_dim(spark, root),
+        DIM_JOURNEY_DISTANCES.name: lambda: build_journey_distances(spark, root),
+        DIM_DAILY_WEATHER.name: lambda: build_weather_dim(spark, weather_docs, root),
+    }
+    lake.note_progress(spark, root, written)
+    for name, build in steps.items():
+        if name not in written:
+            build()
+            written = [*written, name]
+            lake.note_progress(spark, root, written)
+    lake.note_progress(spark, root, None)
     return table_row_counts(spark, root)

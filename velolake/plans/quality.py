@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from velolake.functions.text import code_point_length
 from velolake.schemas import TABLES
@@ -39,9 +40,15 @@ def _total_and_distinct(df: DataFrame) -> DataFrame:
     """Total rows and distinct whole rows (NULL equals NULL, NaN equals NaN) in one pass.
 
     Rows are grouped by all columns with their multiplicity, combined
-    map-side, so many copies of one row shrink before the shuffle.
+    map-side, so many copies of one row shrink before the shuffle.  Text is
+    compared exactly, whatever collation its column has.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    columns = []
+    for i, field in enumerate(df.schema.fields):
+        column = F.col(f"`{field.name}`")
+        exact = F.collate(column, "UTF8_BINARY") if isinstance(field.dataType, StringType) else column
+        columns.append(exact.alias(f"_{i}"))
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_count"),

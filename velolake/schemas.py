@@ -154,6 +154,35 @@ DIM_DAILY_WEATHER = TableSpec(
     replicated=True,
 )
 
+# One wide row per journey, made from the star schema for readers outside it.
+JOURNEY_MART = TableSpec(
+    name="journey_mart",
+    lake_dir="journey_mart",
+    columns=(
+        Column("rental_id", "bigint"),
+        Column("bike_id", "int"),
+        Column("rental_duration_seconds", "int"),
+        Column("rental_start_date", "timestamp_ntz"),
+        Column("rental_end_date", "timestamp_ntz"),
+        Column("rental_start_year", "int"),
+        Column("rental_start_month", "int"),
+        Column("rental_start_day", "int"),
+        Column("weekday", "int"),
+        Column("hour", "int"),
+        Column("start_station_id", "int"),
+        Column("start_station_name", "string"),
+        Column("end_station_id", "int"),
+        Column("end_station_name", "string"),
+        Column("journey_distance_km", "double"),
+        Column("conditions", "string"),
+        Column("avg_temp", "double"),
+        Column("precipitation", "double"),
+        Column("windspeed", "double"),
+    ),
+    partition_by=("rental_start_year", "rental_start_month"),
+    key="rental_id",
+)
+
 # The five star-schema tables in build order (distances read the written fact
 # and station tables, so they come after both).
 STAR_SCHEMA = (

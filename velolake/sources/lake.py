@@ -78,21 +78,34 @@ def read_table_with_partitions(spark: SparkSession, spec: TableSpec, lake_root:
     return spark.read.parquet(table_dir(lake_root, spec))
 
 
-def completed_at(spark: SparkSession, spec: TableSpec, lake_root: str) -> int | None:
-    """When the table's last write committed (milliseconds, from its ``_SUCCESS`` marker), or None.
-
-    A write that stopped part-way leaves no marker; its partial files are
-    replaced by the next overwrite of the table.
-    """
+def is_complete(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
+    """Whether the table's last write committed; one that stopped part-way leaves no ``_SUCCESS`` marker."""
     # Spark's readers skip empty files, so the marker is looked up in the file system.
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir(lake_root, spec)}/_SUCCESS")
-    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else None
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def is_complete(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
-    """Whether the table's last write committed."""
-    return completed_at(spark, spec, lake_root) is not None
+def note_progress(spark: SparkSession, lake_root: str, written: list[str] | None) -> None:
+    """Record which tables the running build has written; None once the build is over."""
+    row = [(written is not None, written or [])]
+    state = spark.createDataFrame(row, "running boolean, written array<string>")
+    state.coalesce(1).write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/build_progress")
+
+
+def unfinished_progress(spark: SparkSession, lake_root: str) -> list[str]:
+    """The tables that a build which never ended had written; none if there is no such build."""
+    try:
+        state = spark.read.parquet(f"{lake_root.rstrip('/')}/build_progress").first()
+    except AnalysisException:
+        return []
+    return list(state["written"]) if state and state["running"] else []
+
+
+def read_or_empty(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFrame:
+    """A lake table, or an empty one with its columns if nothing was ever written."""
+    if table_exists(spark, spec, lake_root):
+        return read_table(spark, spec, lake_root)
+    return spark.createDataFrame([], ", ".join(f"{c.name} {c.sql_type}" for c in spec.columns))
 
 
 def table_exists(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:

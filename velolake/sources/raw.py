@@ -10,8 +10,9 @@ Every reader projects to the columns the jobs use, so Parquet scans prune.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velolake.schemas import (
     JOURNEY_CSV_SCHEMA,
@@ -48,18 +49,13 @@ def read_weather_docs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_journey_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Journey extract CSV files (a glob or a list), bound by position.
+    """Journey extract CSV files bound by position: files, globs, or folders with all files below them.
 
-    The header line is skipped, quoted commas are honoured and a bad cell
-    becomes NULL.  ``source_file`` records the file each line came from and
-    ``arrived_at`` the file's modification time as a wall-clock value.
+    The header line is skipped, quoted commas and doubled quotes are honoured
+    and a bad cell becomes NULL.  ``source_file`` records the file each line
+    came from and ``arrived_at`` its modification time as a wall-clock value.
     """
-    df = (
-        spark.read.schema(JOURNEY_CSV_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    df = _csv(spark, JOURNEY_CSV_SCHEMA).csv(paths)
     return df.select(
         *JOURNEY_CSV_SCHEMA.fieldNames(),
         F.col("_metadata.file_path").alias("source_file"),
@@ -67,11 +63,16 @@ def read_journey_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def _csv(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    return reader.option("escape", '"').option("recursiveFileLookup", True)
+
+
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """The docking-station list CSV, bound by position with a fixed typed schema."""
-    return spark.read.schema(RAW_STATION_SCHEMA).option("header", True).csv(path)
+    return _csv(spark, RAW_STATION_SCHEMA).csv(path)
 
 
 def read_weather_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Multi-line daily-weather JSON documents with the narrow explicit schema."""
-    return spark.read.schema(WEATHER_DOC_SCHEMA).option("multiLine", True).json(paths)
+    """Daily-weather JSON documents that span lines, one per file, with the narrow explicit schema."""
+    return spark.read.schema(WEATHER_DOC_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True).json(paths)
