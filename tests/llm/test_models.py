@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from velolake.llm import language, personal_data, toxicity
 from velolake.llm.queries import held_out
+from velolake.llm.samples import labelled_texts
 
 SYLLABLES = {"aa": "ka lo mi ten ru".split(), "bb": "schö grä wün ßei tz".split(), "cc": "que ción ñas lla ío".split()}
 
@@ -146,3 +148,83 @@ def test_repeated_number_without_its_plus_is_found(spark):
     assert got[1]["all_spans"] == got[1]["pattern_spans"] and not got[3]["all_spans"] + got[4]["all_spans"] + got[5]["all_spans"]
     clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, field).collect()}
     assert clean[2].endswith("call [PHONE]. Again: [PHONE], order 77 1234 5678 90.") and clean[3] == rows[2][1] and clean[4] is None
+
+
+def made_up_notes(rng, n: int) -> list[str]:
+    """Notes made up for the test: phone numbers after some words, order numbers of the same length after others."""
+
+    def number() -> str:
+        return f"{rng.integers(200, 999)} {rng.integers(200, 999)} {rng.integers(1_000, 9_999)}"
+
+    notes = []
+    for _ in range(n):
+        notes.append(f"Please call +1 {number()} today, order 1 {number()} is late.")
+        notes.append(f"Write to host {'.'.join(map(str, rng.integers(1, 256, 4)))} or phone +1 {number()}; parcel 1 {number()}.")
+    return notes
+
+
+def test_field_finds_what_patterns_and_repetition_miss():
+    field = personal_data.SkipChainField.train(made_up_notes(np.random.default_rng(5), 200))
+    cases = {
+        "Please call 1 942 555 3625 now.": ["1 942 555 3625"],  # no plus, said once
+        "The order 1 942 555 3625 came.": [],
+        "Our parcel 1 942 555 3625 and order 1 343 777 2121.": [],
+        # After a word never seen, what stands elsewhere decides.
+        "You can call 1 942 555 3625. Zork 1-942-555-3625!": ["1 942 555 3625", "1-942-555-3625"],
+        "": [],
+    }
+    for text, expected in cases.items():
+        assert not personal_data.pattern_spans(text)
+        assert [text[a:b] for _, a, b in field.added_spans(text, [])] == expected, text
+
+
+def enumerated_marginals(field: personal_data.SkipChainField, text: str, mentions: list, edges: list) -> np.ndarray:
+    total = np.zeros((len(mentions), 5))
+    own = [np.where(np.arange(5) == personal_data.KINDS.index(k) + 1, 0, -30) if k else field.own_potential(text, a, b) for k, a, b in mentions]
+    for labels in itertools.product(range(5), repeat=len(mentions)):
+        weight = np.exp(sum(o[i] for o, i in zip(own, labels)) + sum(p[labels[a], labels[b]] for a, b, p in edges))
+        total[range(len(mentions)), labels] += weight
+    return total / total.sum(1, keepdims=True)
+
+
+def test_marginals_equal_those_of_all_labellings():
+    field = personal_data.SkipChainField.train(made_up_notes(np.random.default_rng(6), 60))
+    plain = "Ring 1 942 555 3625 or order 1 343 777 2121, host 10-2-3-4 and call +1 222 333 4444."
+    repeated = "Zork 1 942 555 3625, order 1 343 777 2121, call 1-942-555-3625."
+    for text, skips, exactness in ((plain, [], 1e-3), (repeated, [(0, 2)], 0.05)):
+        known = personal_data.pattern_spans(text)
+        mentions = sorted(known + personal_data.other_mentions(text, known), key=lambda s: s[1])
+        edges = [(i, i + 1, field.neighbours) for i in range(len(mentions) - 1)] + [(*pair, field.repeats) for pair in skips]
+        assert len(mentions) == 4 - len(skips)
+        assert np.allclose(field.marginals(text, mentions, rounds=60), enumerated_marginals(field, text, mentions, edges), atol=exactness)
+
+
+def test_models_learn_from_the_end_of_long_texts(spark):
+    # Word salad made up for the test; only the very end of the long texts is toxic.
+    rng = np.random.default_rng(8)
+    rows = [(i, made_up_text(rng, SYLLABLES["aa"], 3_000 if i < 40 else 60) + " fnord zork" * (i % 2), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = labelled_texts(docs, docs, 240)
+    assert sorted(t for t, _ in found) == sorted(t for _, t, _ in rows)
+    network = toxicity.train(docs, docs)
+    assert toxicity.score(docs, network).filter("(toxicity >= 0.5) != (label = 1)").count() <= 5
+    some = labelled_texts(docs, docs, 240, max_chars=50_000)
+    assert 0 < len(some) < 240 and sum(len(t) for t, _ in some) <= 50_000 and {t for t, _ in some} <= {t for _, t, _ in rows}
+
+
+def test_new_columns_replace_those_of_the_same_name(spark):
+    clash = "clash string, toxicity string, score string, lang_pred string, pattern_spans string, all_spans string"
+    docs = spark.createDataFrame([(1, "ka lo mi", "aa", *"abcdef")], f"doc_id long, text string, label string, {clash}")
+    for got in (
+        language.identify(docs, language.train(docs, docs)).select("lang_pred", "score"),
+        personal_data.find_personal_data(docs, personal_data.train(docs)).select("pattern_spans", "all_spans"),
+        toxicity.score(docs, None).select("toxicity"),
+    ):
+        assert got.count() == 1 and len(set(got.columns)) == len(got.columns)
+
+
+def test_models_accept_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, label int")
+    assert language.identify(docs, language.train(docs, docs)).count() == 0
+    assert toxicity.score(docs, toxicity.train(docs, docs)).count() == 0
+    assert personal_data.find_personal_data(docs, personal_data.train(docs)).count() == 0

@@ -26,9 +26,9 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNKNOWN = "und"
 
-# Labelled documents that a model is fitted on, and characters taken of each.
-TRAINING_ROWS = 4_000
-TRAINING_CHARS = 600
+# Labelled documents that a model is fitted on, and characters of all of them together.
+TRAINING_ROWS = 1_500
+TRAINING_CHARS = 3_000_000
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -124,16 +124,14 @@ class ByteNetwork:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """A network fitted on at most ``rows`` of the labelled documents; None without any.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and label.  Long texts give
-    one part each, from a place chosen by doc_id.
+    ``docs`` has doc_id and text, ``labels`` doc_id and label.  Whole texts are
+    learned from; the longer they are, the fewer are taken.
     """
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1))) + 1
-    part = F.substring("text", start.cast("int"), F.lit(TRAINING_CHARS))
-    found = [(t, label) for t, label in labelled_texts(docs, labels, rows, part) if _LETTER.search(t)]
+    found = [(t, label) for t, label in labelled_texts(docs, labels, rows, TRAINING_CHARS) if _LETTER.search(t)]
     if not found:
         return None
     languages = sorted({label for _, label in found})
-    data = [windows(t)[:2] for t, _ in found]
+    data = [windows(t) for t, _ in found]
     numbers = np.repeat([languages.index(label) for _, label in found], [len(d) for d in data])
     network = ByteNetwork(languages)
     network.fit(np.concatenate(data), numbers)
@@ -154,7 +152,8 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` plus ``lang_pred`` and ``score``, the probability of that language.
 
     ``und`` with score 0 stands for texts that are NULL or have no letter, and
-    for every text if there was nothing to learn from.
+    for every text if there was nothing to learn from.  Columns of ``docs``
+    with one of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
     tables: list = []
@@ -174,5 +173,5 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     guess = F.pandas_udf(predict, "lang_pred string, score double")
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess("text").alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")

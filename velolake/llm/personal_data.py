@@ -1,15 +1,18 @@
 """Personal data in whole texts: patterns first, then a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers
-in their usual forms.  The same number or address often stands elsewhere in
-the document in a form that no pattern accepts: a phone number without its
-plus, a mail address cut short.  The random field labels all mentions of a
-document together.  Neighbouring mentions share a potential, and so do distant
-ones that repeat each other, which is how a label reaches an unusual form.
-Loopy belief propagation finds the marginals.
-
-What the patterns find is observed and stays; the field only adds to it.  Its
-potentials are log-odds counted in a bounded sample of documents.
+in their usual forms.  Others stand in forms that no pattern accepts: a phone
+number without its plus, an IP address with dashes, a mail address cut short.
+The random field labels all numbers and addresses of a document together.  Each
+has a potential of its own, from its digits, its marks and the word before it.
+Neighbours share a potential, and so do distant mentions that repeat each
+other, so that a clear mention settles an unclear one.  Loopy belief
+propagation finds the marginals.
+
+What the patterns find is observed and stays; the field only adds to it.  It is
+trained on a bounded sample of documents in which the patterns give the labels.
+The features leave out what the patterns insist on, such as the plus, which is
+how the field learns to recognise the other forms.
 """
 
 from __future__ import annotations
@@ -27,9 +30,11 @@ from velolake.llm.samples import labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Documents that the potentials are counted in, and characters taken of each.
+# Documents that the field is trained on.
 TRAINING_ROWS = 4_000
-TRAINING_CHARS = 20_000
+
+# How sure the field must be of a mention that no pattern accepts.
+SURE = 0.8
 
 # The forms of the four kinds.
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,9 +44,10 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # What else may mention one of them.
-_NUMBER = re.compile(r"[0-9][\x20().0-9-]{7,40}[0-9]")
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}")
+_NUMBER = re.compile(r"(?<![A-Za-z0-9])\(?[0-9][\x20().0-9-]{5,40}[0-9](?![A-Za-z0-9])")
+_HOST = re.compile(r"[A-Za-z0-9-]{1,63}")
 _DIGIT = re.compile(r"[0-9]")
+_WORD_BEFORE = re.compile(r"([^\W\d_]+)\W{0,3}$")
 
 # Digits at the end of a number by which two mentions count as similar.
 SAME_DIGITS = 9
@@ -88,15 +94,29 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _short_addresses(text: str) -> Iterator[tuple[int, int]]:
+    at = text.find("@")
+    while at >= 0:
+        start = at
+        while start > max(0, at - 64) and text[start - 1] in _LOCAL_PART:
+            start -= 1
+        host = _HOST.match(text, at + 1)
+        if start < at and host:
+            yield start, host.end()
+        at = text.find("@", at + 1)
+
+
 def other_mentions(text: str, known: list[Span]) -> list[Span]:
     """Numbers and addresses in unusual forms that overlap no known span; their kind is open."""
-    found, at = [], 0
-    for m in sorted((m.span() for p in (_NUMBER, _ADDRESS) for m in p.finditer(text))):
-        while at < len(known) and known[at][2] <= m[0]:
-            at += 1
-        clear = all(s[1] >= m[1] or s[2] <= m[0] for s in known[at : at + 8])
-        if clear and (not found or found[-1][2] <= m[0]):
-            found.append(("", *m))
+    numbers = (m.span() for m in _NUMBER.finditer(text)) if _DIGIT.search(text) else ()
+    found: list[Span] = []
+    at, covered = 0, 0
+    for start, end in sorted([*numbers, *_short_addresses(text)]):
+        # Known spans stand by their start, so all that begin before this mention's end are looked at once.
+        while at < len(known) and known[at][1] < end:
+            covered, at = max(covered, known[at][2]), at + 1
+        if covered <= start and (not found or found[-1][2] <= start):
+            found.append(("", start, end))
     return found
 
 
@@ -109,39 +129,84 @@ def likeness_key(mention: str) -> str | None:
     return digits[-SAME_DIGITS:] if len(digits) >= SAME_DIGITS else None
 
 
+def features(text: str, start: int, end: int) -> list[str]:
+    """What tells a mention's kind, but for the marks that the patterns insist on."""
+    mention, before = text[start:end], _WORD_BEFORE.search(text[max(0, start - 24) : start])
+    found = [f"after {before[1].lower()}"] if before else []
+    if "@" in mention:
+        return [*found, "address"]
+    digits, parts = _digits(mention), re.findall("[0-9]+", mention)
+    found += [f"{len(digits)} digits", f"{len(parts)} parts", f"{'()' if '(' in mention else ''}{'-' if '-' in mention else ''}"]
+    if 14 <= len(digits) <= 19:
+        found.append(f"check digit {luhn(digits)}")
+    if len(parts) == 4:
+        found.append(f"octets {all(len(p) <= 3 and int(p) <= 255 for p in parts)}")
+    return found
+
+
+def fit_weights(rows: list[list[str]], labels: list[int], steps: int = 150, rate: float = 0.1) -> dict[str, np.ndarray]:
+    """Weights per feature and label of a softmax over labels, kept small where few rows speak for them."""
+    place = {name: i for i, name in enumerate(sorted({f for row in rows for f in row}), 1)}
+    at = np.zeros((len(rows), max(map(len, rows), default=0) + 1), "i8")  # place 0 is in every row
+    for i, row in enumerate(rows):
+        at[i, : len(row)] = [place[f] for f in row]
+    weights = np.zeros((len(place) + 1, 5))
+    first, second, wanted = np.zeros_like(weights), np.zeros_like(weights), np.eye(5)[labels]
+    used = at[:, :-1] > 0
+    for step in range(1, steps + 1 if rows else 1):
+        logits = weights[0] + (weights[at[:, :-1]] * used[:, :, None]).sum(1)
+        odds = np.exp(logits - logits.max(1, keepdims=True))
+        error = odds / odds.sum(1, keepdims=True) - wanted
+        slope = weights.copy()  # of half the squared weights
+        slope[0] += error.sum(0)
+        np.add.at(slope, at[:, :-1][used], np.repeat(error, used.sum(1), 0))
+        first += 0.1 * (slope - first)
+        second += 0.01 * (slope**2 - second)
+        weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
+    return {"": weights[0]} | {name: weights[i] for name, i in place.items()}
+
+
 class SkipChainField:
     """Labels 0 (none) and 1 to 4 (``KINDS``) over the mentions of a document."""
 
-    def __init__(self, forms: np.ndarray, neighbours: np.ndarray, repeats: np.ndarray) -> None:
-        self.forms, self.neighbours, self.repeats = forms, neighbours, repeats
+    def __init__(self, weights: dict[str, np.ndarray], neighbours: np.ndarray, repeats: np.ndarray) -> None:
+        self.weights, self.neighbours, self.repeats = weights, neighbours, repeats
 
     @classmethod
-    def count(cls, texts: Iterable[str]) -> SkipChainField:
-        """Potentials from how labels fall on forms, neighbours and repeated mentions.
+    def train(cls, texts: Iterable[str]) -> SkipChainField:
+        """Fit the mentions' own potentials, and count how labels fall on neighbours and repeated mentions.
 
-        Counts are smoothed and their log-odds bounded, so that no form alone
-        rules out a label that its repetitions support.
+        A mention in an unusual form counts as none, unless it repeats one
+        that a pattern accepts: then its label is open.
         """
-        forms, near, again = np.full((2, 5), 1.0), np.full((5, 5), 1.0), np.full(2, 1.0)
+        rows, wanted = [], []
+        near, again = np.full((5, 5), 1.0), np.full(2, 1.0)
         again[1] += 20  # before any are seen, repeated mentions are taken to agree
         for text in texts:
             known = pattern_spans(text)
             mentions = sorted(known + other_mentions(text, known), key=lambda s: s[1])
             labels = [KINDS.index(kind) + 1 if kind else 0 for kind, *_ in mentions]
+            keys = [likeness_key(text[start:end]) for _, start, end in mentions]
+            accepted = {key for key, label in zip(keys, labels) if label} - {None}
             seen: dict[str, int] = {}
-            for i, (label, (_, start, end)) in enumerate(zip(labels, mentions)):
-                forms[int("@" in text[start:end]), label] += 1
+            for i, (label, key, (_, start, end)) in enumerate(zip(labels, keys, mentions)):
+                if label or key not in accepted:
+                    rows.append(features(text, start, end))
+                    wanted.append(label)
                 if i:
                     near[labels[i - 1], label] += 1
-                key = likeness_key(text[start:end])
-                if label and key and seen.get(key):
-                    again[int(seen[key] == label)] += 1
                 if label and key:
+                    if key in seen:
+                        again[int(seen[key] == label)] += 1
                     seen[key] = label
-        log_forms = np.log(forms / forms[:, :1]).clip(-2, 0)
         expected = near.sum(1, keepdims=True) * near.sum(0) / near.sum()
         log_near = np.log(near / expected).clip(-0.5, 0.5)
-        return cls(log_forms, log_near, np.eye(5) * min(4.0, np.log(again[1] / again[0])))
+        return cls(fit_weights(rows, wanted), log_near, np.eye(5) * min(4.0, np.log(again[1] / again[0])))
+
+    def own_potential(self, text: str, start: int, end: int) -> np.ndarray:
+        """Log-odds of each label for a mention by itself; bounded, so that other mentions can still settle it."""
+        total = sum((self.weights[f] for f in features(text, start, end) if f in self.weights), self.weights[""])
+        return (total - total[0]).clip(-2.5, 4)
 
     def marginals(self, text: str, mentions: list[Span], rounds: int = 10) -> np.ndarray:
         """Probability of each label for each mention, by loopy belief propagation."""
@@ -150,7 +215,7 @@ class SkipChainField:
         groups: dict[str, list[int]] = defaultdict(list)
         for i, (kind, start, end) in enumerate(mentions):
             # A mention in its usual form is observed.
-            own[i] = np.where(np.arange(5) == KINDS.index(kind) + 1, 0, -30) if kind else self.forms[int("@" in text[start:end])]
+            own[i] = np.where(np.arange(5) == KINDS.index(kind) + 1, 0, -30) if kind else self.own_potential(text, start, end)
             if key := likeness_key(text[start:end]):
                 groups[key].append(i)
         for same in groups.values():
@@ -172,25 +237,19 @@ class SkipChainField:
         return own / own.sum(1, keepdims=True)
 
     def added_spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Mentions in unusual forms that repeat known ones and most likely have their kind."""
-        keys = {likeness_key(text[a:b]) for _, a, b in known} - {None}
-        others = other_mentions(text, known) if keys else []
-        # Without a repetition nothing speaks for a label, so such a document needs no inference.
-        if not any(likeness_key(text[a:b]) in keys for _, a, b in others):
+        """Mentions in unusual forms that the field is sure of, given all mentions of the document."""
+        others = other_mentions(text, known)
+        if not others:
             return []
         mentions = sorted(known + others, key=lambda s: s[1])
         likely = self.marginals(text, mentions)
-        return [
-            (KINDS[p.argmax() - 1], a, b)
-            for (kind, a, b), p in zip(mentions, likely)
-            if not kind and p.argmax() and likeness_key(text[a:b]) in keys
-        ]
+        return [(KINDS[p.argmax() - 1], a, b) for (kind, a, b), p in zip(mentions, likely) if not kind and p.argmax() and p.max() >= SURE]
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> SkipChainField:
-    """A field whose potentials are counted in at most ``rows`` documents (doc_id, text)."""
+    """A field trained on at most ``rows`` whole documents (doc_id, text)."""
     chosen = docs.select("doc_id", F.lit(0).alias("label"))
-    return SkipChainField.count(t for t, _ in labelled_texts(docs, chosen, rows, F.substring("text", 1, TRAINING_CHARS)))
+    return SkipChainField.train(t for t, _ in labelled_texts(docs, chosen, rows))
 
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
@@ -201,7 +260,8 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
 
     Spans count code points from 0, their end is exclusive, and they are in
     order of start, then kind as listed in ``KINDS``.  NULL and empty texts
-    have none.  Repeated rows get the same spans.
+    have none.  Repeated rows get the same spans.  Columns of ``docs`` with one
+    of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
@@ -210,12 +270,12 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
         rows = []
         for text in texts:
             base = pattern_spans(text or "")
-            more = shared.value.added_spans(text, base) if base else []
+            more = shared.value.added_spans(text or "", base)
             full = sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
             rows.append([[{"kind": k, "start": a, "end": b} for k, a, b in some] for some in (base, full)])
         return pd.DataFrame(rows, columns=["base", "full"])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("pattern_spans", "all_spans")]
     found = docs.select(*kept, spans("text").alias("_spans"))
     return found.select(*kept, F.col("_spans.base").alias("pattern_spans"), F.col("_spans.full").alias("all_spans"))
 
@@ -229,12 +289,13 @@ def redact(docs: DataFrame, field: SkipChainField) -> DataFrame:
         out = []
         for text in texts:
             base = pattern_spans(text or "")
+            found = sorted(base + shared.value.added_spans(text or "", base), key=lambda s: s[1:])
             pieces, at = [], 0
-            for kind, start, end in sorted(base + (shared.value.added_spans(text, base) if base else []), key=lambda s: s[1:]):
+            for kind, start, end in found:
                 if start >= at:
                     pieces += [text[at:start], f"[{kind.upper()}]"]
                 at = max(at, end)
-            out.append("".join([*pieces, text[at:]]) if base else text)
+            out.append("".join([*pieces, text[at:]]) if found else text)
         return pd.Series(out, dtype="object")
 
     return docs.withColumn("text", clean("text"))

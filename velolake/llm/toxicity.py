@@ -27,9 +27,8 @@ WINDOW, STRIDE = 24, 12
 HIDDEN, WORD_SIZE, CHAR_SIZE = 8, 8, 8
 CHARS = 592  # Latin letters and what lies below them; all others count as one
 
-# Labelled documents that a model is fitted on, and characters taken of each.
+# Labelled documents that a model is fitted on.
 TRAINING_ROWS = 3_000
-TRAINING_CHARS = 20_000
 
 # Words whose inputs a task remembers.
 KNOWN_WORDS = 200_000
@@ -208,12 +207,12 @@ def train_texts(found: list[tuple[str, int]]) -> ToxicityNetwork | None:
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityNetwork | None:
-    """A network fitted on at most ``rows`` labelled documents, on ``TRAINING_CHARS`` characters of each.
+    """A network fitted on the whole texts of at most ``rows`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label, 1 for toxic.
     None if there is nothing to learn from.
     """
-    return train_texts(labelled_texts(docs, labels, rows, F.substring("text", 1, TRAINING_CHARS)))
+    return train_texts(labelled_texts(docs, labels, rows))
 
 
 class Scorer:
@@ -252,7 +251,8 @@ class Scorer:
 def score(docs: DataFrame, network: ToxicityNetwork | None) -> DataFrame:
     """``docs`` plus ``toxicity``, from 0 to 1.
 
-    Texts without words score 0, as do all texts if there was nothing to learn from.
+    Texts without words score 0, as do all texts if there was nothing to learn
+    from.  A column of ``docs`` named ``toxicity`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
