@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from velolake.llm import mixing, nearest, packing, sharding, simhash, sketches, token_files
+from velolake.llm import mixing, nearest, packing, queries, sharding, simhash, sketches, token_files
 from velolake.settings import fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -240,7 +240,7 @@ def test_edits_and_sketches(docs, rows, empty):
     assert longest["near_next"] == 1.0 and 0.4 < longest["near_edited"] < 1.0
     words = texts[6].split()
     exact = {xxh64_intdigest(" ".join(words[i : i + 5]).encode()) for i in range(len(words) - 4)}
-    assert 0.5 < len(longest["fingerprint"]) / 16 / (len(exact) * sketches.FRACTION) < 2
+    assert 0.5 < len(longest["fingerprint"]) * 3 / 16 / (len(exact) * sketches.FRACTION) < 2
     assert sketches.compare_with_edits(empty).count() == 0
 
 
@@ -277,3 +277,56 @@ def test_top_k_matches_brute_force(spark):
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in got} == expected
     assert nearest.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_united_sketches_are_those_of_both_texts(spark):
+    # Word salad made up for the test: from one shingle to many, so that some texts have only a stand-in.
+    rng = np.random.default_rng(9)
+    made = [[" ".join(rng.integers(0, 10**6, int(rng.integers(5, 5 + size))).astype(str)) for _ in "ab"] for size in (1, 2, 3, 9, 80) * 60]
+    texts = spark.createDataFrame(made, "a string, b string")
+    a, b = sketches.sketch(texts.a), sketches.sketch(texts.b)
+    every = F.concat(*[F.transform(F.sequence(F.lit(0), F.size(F.split(t, " ")) - 5), lambda i, t=t: sketches.sketch(F.array_join(F.slice(F.split(t, " "), i + 1, F.lit(5)), " "))[0]) for t in (texts.a, texts.b)])
+    got = texts.select(sketches.unite(a, b).alias("united"), every.alias("every"), sketches.likeness(a, b).alias("near")).collect()
+    limit = -(2**63) + int(sketches.FRACTION * 2**64)
+    for r in got:
+        assert r["united"] == (sorted({h for h in r["every"] if h < limit}) or [min(r["every"])])
+    assert sum(len(r["united"]) == 1 and r["united"][0] >= limit for r in got) > 5
+
+
+def test_likeness_estimates_the_exact_one(spark):
+    rng = np.random.default_rng(10)
+    pairs = []
+    for _ in range(60):
+        words = rng.integers(0, 10**6, 600).astype(str).tolist()
+        cut = int(rng.integers(0, 600))
+        pairs.append((" ".join(words), " ".join(words[:cut] + rng.integers(0, 10**6, 600 - cut).astype(str).tolist())))
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    got = [r[0] for r in frame.select(sketches.likeness(sketches.sketch(frame.a), sketches.sketch(frame.b))).collect()]
+
+    def shingles(text: str) -> set[tuple[str, ...]]:
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
+    assert np.abs(np.array(got) - exact).max() < 0.1
+    sizes = frame.select(F.length(sketches.as_text(sketches.sketch(frame.a))) / F.length("a")).collect()
+    assert max(r[0] for r in sizes) < 0.6
+
+
+def test_jobs_return_their_columns(spark, odd):
+    """The digests and flags that the jobs add to their operators' results."""
+    texts = {r["doc_id"]: r["text"] or "" for r in queries.read_documents(spark, odd).collect()}
+    prints = queries.near_duplicate_documents(spark, odd).collect()
+    assert all(r["fingerprint"] == f"{plain_simhash(texts[r['doc_id']]):016x}" for r in prints if len(texts[r["doc_id"]]) < 3_000)
+    flags = queries.document_languages(spark, odd).collect()
+    assert all(r["held_out"] == (crc32(str(r["doc_id"]).encode()) % 4 == 2) for r in flags if r["doc_id"] is not None)
+    ids = defaultdict(list)
+    path = tokenizer("word_bpe_49k.json")
+    for r in queries.token_file_contents(spark, odd).collect():
+        ids[r["doc_id"]].append((r["n_tokens"], r["ids_crc32"]))
+    plain = Tokenizer.from_file(path)
+    for doc_id, text in list(texts.items())[:50]:
+        expected = np.array([*plain.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert (len(expected), crc32(expected.tobytes())) in ids[doc_id]
+    spans = queries.personal_data_spans(spark, odd).collect()
+    assert all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in spans if not r["n_email"] + r["n_ip"] + r["n_card"] + r["n_phone"])

@@ -112,14 +112,16 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     counted = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counted.select("task", "length", "pieces", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
-    before = bounded_broadcast(before)
+    before = counted.select("task", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
+    # One row per task; the map has an entry for each length that the task's pieces have.
+    lengths = F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before")
+    before = bounded_broadcast(before.groupBy("task").agg(lengths))
 
     histogram = {r["length"]: r["n"] for r in counted.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
     plan = plan_sequences(histogram, capacity)
     # The plan's size depends on the capacity alone, not on the number of pieces.
     slots = spark.createDataFrame(plan or [(0, 0, 0, 0, 1, 0)], "slot_length long, first_rank long, last_rank long, first_sequence long, each long, slot_offset long")
-    ranked = pieces.join(before.drop("pieces"), ["task", "length"]).withColumn("_rank", F.col("rank") + F.col("before"))
+    ranked = pieces.join(before, "task").withColumn("_rank", F.col("rank") + F.element_at("before", F.col("length")))
     fits = (F.col("length") == F.col("slot_length")) & F.col("_rank").between(F.col("first_rank"), F.col("last_rank"))
     nth = F.col("_rank") - F.col("first_rank")
     return (

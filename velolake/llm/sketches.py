@@ -1,10 +1,10 @@
 """Document fingerprints that estimate overlap: threshold-scaled sketches.
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range.
-The same shingle is therefore kept in every document or in none, so sketches
-of very unequal documents can be compared, and the union of two sketches is
-the sketch of both documents together.  The least hash is always kept, so that
-no text with words has an empty sketch.
+The same shingle is therefore kept in every document or in none, and sketches
+of very unequal documents can be compared.  A text whose hashes all lie above
+the threshold keeps its least one as a stand-in, which tells it from other such
+texts.  ``unite`` turns the sketches of two documents into that of both.
 
 Half of the hashes are kept.  Estimates for short texts stay rough: of two
 texts that share n shingles, up to one pair in 2^n seems to share none.
@@ -23,27 +23,40 @@ WORDS = 5
 FRACTION = 1 / 2
 
 
+def _kept(hashes: Column, fraction: float) -> Column:
+    """The distinct hashes below the threshold, or the least of all if there are none."""
+    threshold = F.lit(-(2**63) + int(fraction * 2**64))
+    # Nothing changes by adding the least hash if it lies below the threshold itself.
+    kept = F.array_union(F.filter(hashes, lambda h: h < threshold), F.array(F.array_min(hashes)))
+    return F.filter(kept, lambda h: h.isNotNull())
+
+
+def unite(a: Column, b: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of all shingles of two documents, from their sketches."""
+    return F.sort_array(_kept(F.concat(a, b), fraction))
+
+
 def sketch(text: Column, words: int = WORDS, fraction: float = FRACTION) -> Column:
     """The kept hashes of the text's shingles of ``words`` words, distinct, in ascending order.
 
     A text of fewer words is one shingle; one without words has an empty sketch.
     """
     found = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    threshold = -(2**63) + int(fraction * 2**64)
 
     def kept(parts: Column) -> Column:
         last = F.greatest(F.size(parts) - F.lit(words - 1), F.least(F.size(parts), F.lit(1)))
         starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
         hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(parts, i + F.lit(n - 1)) for n in range(words)]))
-        return F.transform(F.array(hashes), lambda h: F.filter(F.array_union(F.filter(h, lambda x: x < F.lit(threshold)), F.array(F.array_min(h))), lambda x: x.isNotNull()))[0]
+        return F.transform(F.array(hashes), lambda h: _kept(h, fraction))[0]
 
     # The one-element arrays give an intermediate result a name, so that it is computed once.
     return F.sort_array(F.transform(F.array(found), kept)[0])
 
 
 def as_text(hashes: Column) -> Column:
-    """A sketch as text: 16 hex digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    """A sketch as text: the leading 32 bits of every hash, in base 64."""
+    digits = F.transform(hashes, lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))
+    return F.base64(F.unhex(F.array_join(digits, "")))
 
 
 def likeness(a: Column, b: Column) -> Column:
