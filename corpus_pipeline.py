@@ -17,17 +17,18 @@ from velolake.settings import fresh_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL texts and those without letters.
+    """Give unlabelled documents the language that the network hears in them; drop those that have none.
 
-    The same ones go if no document has a label to learn languages from.
+    NULL texts and texts without letters have no language.  They go too if no
+    document has a label to learn languages from; the others stay unlabelled.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     network = language.train(docs, labels)
     if network is None:
         return docs.filter(language.has_letters(F.col("text")))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    guessed = language.identify(rows, network)
-    return guessed.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    guessed = language.identify(rows, network).filter(F.col("lang_pred") != language.UNKNOWN)
+    return guessed.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
