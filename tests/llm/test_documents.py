@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -285,7 +286,12 @@ def test_united_sketches_are_those_of_both_texts(spark):
     made = [[" ".join(rng.integers(0, 10**6, int(rng.integers(5, 5 + size))).astype(str)) for _ in "ab"] for size in (1, 2, 3, 9, 80) * 60]
     texts = spark.createDataFrame(made, "a string, b string")
     a, b = sketches.sketch(texts.a), sketches.sketch(texts.b)
-    every = F.concat(*[F.transform(F.sequence(F.lit(0), F.size(F.split(t, " ")) - 5), lambda i, t=t: sketches.sketch(F.array_join(F.slice(F.split(t, " "), i + 1, F.lit(5)), " "))[0]) for t in (texts.a, texts.b)])
+
+    def each(text) -> Column:
+        words = F.split(text, " ")
+        return F.transform(F.sequence(F.lit(1), F.size(words) - 4), lambda i: sketches.sketch(F.array_join(F.slice(words, i, F.lit(5)), " "))[0])
+
+    every = F.concat(each(texts.a), each(texts.b))
     got = texts.select(sketches.unite(a, b).alias("united"), every.alias("every"), sketches.likeness(a, b).alias("near")).collect()
     limit = -(2**63) + int(sketches.FRACTION * 2**64)
     for r in got:
