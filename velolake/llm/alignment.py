@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.encoding import encoder, token_bytes
 from velolake.settings import ensure_checkpoint_dir, fresh_dir
 
@@ -49,7 +50,7 @@ class TokenAligner:
     def __init__(self, a_file: str, b_file: str) -> None:
         self.a = encoder(a_file, specials_as_text=True)
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
-        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=False)
+        vocabulary = self.a.tokens()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = token_bytes(token)
@@ -152,6 +153,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({n: columns[n] for n in names})
                     row, start, chars = row + i + 1 - start, i + 1, 0
 
+    send_few_texts(docs.sparkSession)
     names = [c.split()[0] for c in ALIGNED.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
 

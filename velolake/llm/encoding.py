@@ -15,7 +15,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import regex
 import tiktoken
@@ -53,14 +53,27 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, specials_as_text: bool = False) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = specials_as_text
-        with open(path, encoding="utf-8") as file:
-            self._file = json.load(file)
+        self._path, self._specials_as_text = path, specials_as_text
+        self._file = self._read()
         self._specials = [] if specials_as_text else [t["content"] for t in self._file["added_tokens"]]
         self._fast = self._byte_level() or self._word_end()
         del self._file
 
+    def _read(self) -> dict:
+        with open(self._path, encoding="utf-8") as file:
+            return json.load(file)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself; few workers need it, and it takes more memory than all else here."""
+        found = Tokenizer.from_file(self._path)
+        found.encode_special_tokens = self._specials_as_text
+        return found
+
+    def tokens(self) -> dict[str, int]:
+        """All tokens but the added ones, with their ids."""
+        return self._read()["model"]["vocab"]
+
     def _vocabulary(self) -> dict[str, int] | None:
         """Tokens and ids without special tokens, if ids follow the order of the merges."""
         model = self._file["model"]

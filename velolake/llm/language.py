@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.samples import labelled_texts
 
 WINDOW = 256
@@ -155,6 +156,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     for every text if there was nothing to learn from.  Columns of ``docs``
     with one of these two names are replaced.
     """
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
     tables: list = []
 

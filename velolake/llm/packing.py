@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.encoding import encoder
 from velolake.operators.broadcast import bounded_broadcast
 from velolake.settings import fresh_dir
@@ -101,6 +102,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity:
                     rows, held = [], 0
         yield pd.DataFrame(rows, columns=names, dtype="object")
 
+    send_few_texts(docs.sparkSession)
     names = [c.split()[0] for c in PIECES.split(", ")]
     folder = fresh_dir(docs.sparkSession, "pieces")
     docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES).write.parquet(folder)

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.samples import labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -263,6 +264,7 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     have none.  Repeated rows get the same spans.  Columns of ``docs`` with one
     of these two names are replaced.
     """
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf(f"base {SPAN}, full {SPAN}")
@@ -282,6 +284,7 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
 
 def redact(docs: DataFrame, field: SkipChainField) -> DataFrame:
     """``docs`` with every mention of personal data in ``text`` replaced by its kind, such as ``[EMAIL]``."""
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("string")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.components import component_labels
 from velolake.settings import ensure_checkpoint_dir
 
@@ -61,6 +62,7 @@ def fingerprint(text: bytes | None, words: int = 3) -> int:
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text); the 64 bits as a signed long."""
 
+    send_few_texts(docs.sparkSession)
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], "u8").view("i8"))

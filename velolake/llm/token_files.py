@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.encoding import encoder
 from velolake.settings import ensure_checkpoint_dir
 
@@ -134,6 +135,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if ids:
             yield close()
 
+    send_few_texts(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInPandas(write, "part int, seq int, file string, n_ids long").checkpoint()

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.batches import send_few_texts
 from velolake.llm.samples import labelled_texts
 
 WINDOW, STRIDE = 24, 12
@@ -254,6 +255,7 @@ def score(docs: DataFrame, network: ToxicityNetwork | None) -> DataFrame:
     Texts without words score 0, as do all texts if there was nothing to learn
     from.  A column of ``docs`` named ``toxicity`` is replaced.
     """
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
