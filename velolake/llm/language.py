@@ -174,6 +174,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 rows.append((model.languages[mean.argmax()], min(1.0, float(mean.max()))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
+    # Spark would run the network a second time for a later filter on its result.
+    guess = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess("text").alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")
