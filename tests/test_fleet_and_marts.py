@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from velolake import jobs
-from velolake.plans import concurrency, mart, network, station_groups
+from velolake.plans import concurrency, demand, mart, network, station_groups
 from velolake.plans.model import JourneyModel
 from velolake.schemas import DIM_DOCKING_STATIONS
 
@@ -111,3 +112,37 @@ def test_names_that_no_listed_name_explains(spark):
     journeys = spark.createDataFrame(lines, "start_station_id int, start_station_name string, end_station_id int, end_station_name string")
     found = {str(r) for r in network.station_name_drift(journeys, stations).collect()}
     assert len(found) == 2 and any("Somewhere" in f for f in found) and any("'Old Road'" in f for f in found)
+
+
+def test_summary_equals_counts_over_every_subset(spark, model):
+    journeys = mart.journey_mart_table(model.facts, model.stations, model.weather)
+    got = {tuple(r)[:7]: tuple(r)[7:] for r in mart.journey_summary_table(journeys).collect()}
+    groups = defaultdict(list)
+    for r in journeys.collect():
+        for m, s, c in itertools.product((True, False), repeat=3):
+            month = (r["rental_start_year"], r["rental_start_month"]) if m else (None, None)
+            groups[m, s, c, *month, r["start_station_id"] if s else None, r["conditions"] if c else None].append(r)
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        bikes = len({r["bike_id"] for r in rows} - {None})
+        seconds, km = ([r[c] for r in rows if r[c] is not None] for c in ("rental_duration_seconds", "journey_distance_km"))
+        assert got[key][:3] == (len(rows), bikes, sum(seconds) if seconds else None)
+        assert got[key][3] == (pytest.approx(sum(km)) if km else None)
+
+
+def test_training_rows_know_only_the_past(spark, model):
+    got = {(r["station_id"], r["use_date"]): r for r in demand.demand_training_table(model.facts, model.weather).collect()}
+    starts, day = defaultdict(Counter), dt.timedelta(days=1)
+    for r in model.facts.filter("start_station_id != 0").collect():
+        starts[r["start_station_id"]][r["rental_start_date"].date()] += 1
+    last = max(max(days) for days in starts.values())
+    reports = {r["date"]: r for r in mart.one_report_per_date(model.weather).collect()}
+    assert got.keys() == {(s, d) for s, days in starts.items() for d in reports if min(days) <= d <= last}
+    for (station, date), r in got.items():
+        days = starts[station]
+        before = [days[date - i * day] if date - i * day >= min(days) else None for i in range(1, 29)]
+        known = [n for n in before if n is not None]
+        assert (r["departures"], r["departures_day_before"], r["departures_week_before"]) == (days[date], before[0], before[6])
+        assert r["mean_departures_28_days"] == (pytest.approx(sum(known) / len(known)) if known else None)
+        assert (r["weekday"], r["month"], r["conditions"]) == (date.isoweekday() % 7 + 1, date.month, reports[date]["conditions"])
+    assert demand.demand_training_table(model.facts, model.weather.limit(0)).count() == 0

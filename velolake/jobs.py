@@ -31,7 +31,7 @@ from velolake.plans import (
 )
 from velolake.plans.model import JourneyModel
 from velolake.schemas import FACT_JOURNEYS, STAR_SCHEMA
-from velolake.sources import lake, raw
+from velolake.sources import lake, layouts, raw
 
 
 def _model(spark: SparkSession, source_dir: str) -> JourneyModel:
@@ -132,6 +132,31 @@ def build_journey_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.build_journey_mart(m.facts, m.stations, m.weather, settings.lake_root(spark))
 
 
+def build_dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write journeys by month, start station and weather, with every subtotal, to the lake."""
+    m = _model(spark, source_dir)
+    return mart.build_dashboard_summary(m.facts, m.stations, m.weather, settings.lake_root(spark))
+
+
+def build_demand_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write daily departures per station with calendar, weather and earlier demand to the lake."""
+    from velolake.plans import demand
+
+    m = _model(spark, source_dir)
+    return demand.build_demand_training_set(m.facts, m.weather, settings.lake_root(spark))
+
+
+def build_journeys_from_mixed_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the journey fact table from CSV files with columns in any order; list unusable files beside it.
+
+    ``files_set_aside`` in the lake names each file that lacks a needed column, with those columns.
+    """
+    root = settings.lake_root(spark)
+    lines, unusable = layouts.read_journey_csv_by_header(spark, folder)
+    unusable.write.mode("overwrite").parquet(f"{root}/files_set_aside")
+    return lake_build.build_fact_journeys(spark, lines, root)
+
+
 def station_route_distance_lookup_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journey distances looked up per pair of stations beside those computed per journey."""
     m = _model(spark, source_dir)

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.operators.broadcast import bounded_broadcast
+from velolake.plans.mart import one_report_per_date
 from velolake.plans.reports import rentals_per_day
+from velolake.schemas import DEMAND_TRAINING
 from velolake.settings import ensure_checkpoint_dir
+from velolake.sources import lake
 
 # Share of the journey period (by calendar time) used for training.
 TRAIN_SHARE = 0.8
@@ -111,6 +114,43 @@ def daily_demand_model(facts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def demand_training_table(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Departures per station and date, with calendar, weather and the demand before that date.
+
+    A station has a row for every date with weather from its first departure
+    to the last one of any station, also where nothing departed.  The demand
+    one and seven days before and the mean over the 28 days before cover all
+    dates since the station's first departure and are NULL where there are
+    none.  No value but ``departures`` depends on the date itself or later ones.
+    """
+    on = F.to_date("rental_start_date").alias("use_date")
+    starts = facts.filter("start_station_id != 0").groupBy(F.col("start_station_id").alias("station_id"), on)
+    starts = _saved(starts.agg(F.count("*").alias("departures")))
+    reports = one_report_per_date(weather).select(F.col("date").alias("use_date"), "conditions", "avg_temp", "precipitation", "windspeed")
+    reports = bounded_broadcast(reports)
+    # Later dates than the last report can't get a row, nor do they count in an earlier one.
+    ends = [df.agg(F.max("use_date")).first()[0] for df in (starts, reports)]
+    last = F.lit(None if None in ends else min(ends)).cast("date")
+    first = starts.groupBy("station_id").agg(F.min("use_date").alias("_first")).filter(F.col("_first") <= last)
+    dates = first.select("station_id", F.explode(F.sequence("_first", last)).alias("use_date"))
+    daily = dates.join(starts, ["station_id", "use_date"], "left").na.fill(0, ["departures"])
+    # Without gaps between the dates, rows before are days before.
+    past = Window.partitionBy("station_id").orderBy("use_date")
+    earlier = {
+        "departures_day_before": F.lag("departures", 1).over(past),
+        "departures_week_before": F.lag("departures", 7).over(past),
+        "mean_departures_28_days": F.avg("departures").over(past.rowsBetween(-28, -1)),
+    }
+    calendar = {"weekday": F.dayofweek("use_date"), "month": F.month("use_date")}
+    return daily.withColumns(earlier).join(reports, "use_date").withColumns(calendar).select(*DEMAND_TRAINING.column_names)
+
+
+def build_demand_training_set(facts: DataFrame, weather: DataFrame, root: str) -> DataFrame:
+    """Write the demand training table to the lake, replacing what it held, and return it read back."""
+    lake.write_table(demand_training_table(facts, weather), DEMAND_TRAINING, root)
+    return lake.read_table(facts.sparkSession, DEMAND_TRAINING, root)
+
+
 def station_hour_features(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Departures per station and start hour, zeros included, with calendar and weather.
 

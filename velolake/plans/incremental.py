@@ -19,9 +19,7 @@ shared checkpoint folder, which cuts the read from the rewritten files.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.calendar import ntz_micros
@@ -75,12 +73,9 @@ def append_new_journeys(
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
 
 
-def _replace_months(spark: SparkSession, lake_root: str, rows: DataFrame, months: DataFrame) -> None:
-    """Let the fact table's ``months`` hold exactly ``rows``, which must not depend on the table any more."""
-    # Months are few: one row per calendar month that a batch affects.
-    emptied = months.join(rows, MONTH, "left_anti").collect()
-    lake.overwrite_partitions(rows, FACT_JOURNEYS, lake_root)
-    lake.clear_partitions(spark, FACT_JOURNEYS, lake_root, [tuple(m[c] for c in MONTH) for m in emptied])
+def _keys_of(months: DataFrame) -> list[tuple]:
+    """The (year, month) pairs of ``months``: one per calendar month that a batch affects, so few."""
+    return [tuple(m) for m in months.select(*MONTH).distinct().collect()]
 
 
 def refresh_month_partitions(
@@ -98,7 +93,7 @@ def refresh_month_partitions(
     touched = bounded_broadcast(stage_journeys(batch_lines, cutoff).select(*MONTH).distinct())
     ensure_checkpoint_dir(spark)
     rebuilt = stage_journeys(all_lines, cutoff).join(touched, MONTH, "left_semi").checkpoint()
-    _replace_months(spark, lake_root, rebuilt, touched)
+    lake.replace_partitions(rebuilt, FACT_JOURNEYS, lake_root, _keys_of(touched))
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
 
 
@@ -126,14 +121,13 @@ def upsert_corrected_journeys(
     replaced_months = rows_matching_batch_ids(existing, batch_lines).join(
         incoming_keys, existing["rental_id"].eqNullSafe(incoming_keys["_in"]), "left_semi"
     ).select(*MONTH)
-    affected = bounded_broadcast(replaced_months.unionByName(incoming.select(*MONTH)).distinct())
-    kept = existing.join(affected, MONTH, "left_semi").join(
-        incoming_keys, existing["rental_id"].eqNullSafe(incoming_keys["_in"]), "left_anti"
-    )
+    affected = _keys_of(replaced_months.unionByName(incoming.select(*MONTH)))
+    stored = lake.read_partitions(spark, FACT_JOURNEYS, lake_root, affected)
+    kept = stored.join(incoming_keys, stored["rental_id"].eqNullSafe(incoming_keys["_in"]), "left_anti")
     merged = kept.unionByName(incoming)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    _replace_months(spark, lake_root, merged, affected)
+    lake.replace_partitions(merged, FACT_JOURNEYS, lake_root, affected)
     return lake.read_table(spark, FACT_JOURNEYS, lake_root)
 
 
@@ -172,15 +166,12 @@ def load_days(
     lake.write_table(new, FACT_JOURNEYS, lake_root, mode="append")
 
     # Only months that the lines touch can lack rows.  They are few, so they become a filter that prunes folders.
-    months = [tuple(m) for m in staged.select(*MONTH).distinct().collect()]
+    months = _keys_of(staged)
 
     def of_months(spec: TableSpec) -> DataFrame:
-        table = lake.read_or_empty(spark, spec, lake_root)
         if not lake.table_exists(spark, spec, lake_root):
-            return table
-        year, month = (F.col(c) for c in spec.partition_copies)
-        wanted = reduce(Column.__or__, [(year == y) & (month == m) for y, m in months], F.lit(False))
-        return lake.read_table_with_partitions(spark, spec, lake_root).filter(wanted).select(*spec.column_names)
+            return lake.read_or_empty(spark, spec, lake_root)
+        return lake.read_partitions(spark, spec, lake_root, months)
 
     facts = of_months(FACT_JOURNEYS)
     times = _missing_times(facts, of_months(DIM_TIME)).checkpoint()

@@ -9,6 +9,7 @@ build; distances are derived from the written fact and station tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def control_totals(spark: SparkSession, root: str) -> DataFrame:
+def control_totals(spark: SparkSession, root: str, tables: Iterable[TableSpec] = STAR_SCHEMA) -> DataFrame:
     """Rows and a control total per lake table, year and month, to compare with the sender's figures.
 
     The month is that of the journey's start or of the weather; the station
@@ -149,7 +150,8 @@ def control_totals(spark: SparkSession, root: str) -> DataFrame:
         DIM_DAILY_WEATHER: ("year", "month", "avg_temp"),
     }
     parts = []
-    for spec, (year, month, value) in summed.items():
+    for spec in tables:
+        year, month, value = summed[spec]
         month_of = [(F.col(c) if c else F.lit(None)).cast("int").alias(name) for c, name in ((year, "year"), (month, "month"))]
         rows = lake.read_table(spark, spec, root).select(F.lit(spec.name).alias("table_name"), *month_of, F.col(value).alias("_value"))
         totals = F.count("*").alias("row_count"), F.sum("_value").cast("double").alias("control_total")

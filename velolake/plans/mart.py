@@ -12,11 +12,17 @@ from velolake.operators.dedup import first_per_key
 from velolake.operators.stations import locate_journeys
 from velolake.plans import reports
 from velolake.plans.network import station_pair_distances
-from velolake.schemas import DIM_DAILY_WEATHER, DIM_DOCKING_STATIONS, FACT_JOURNEYS, JOURNEY_MART
+from velolake.schemas import DIM_DAILY_WEATHER, DIM_DOCKING_STATIONS, FACT_JOURNEYS, JOURNEY_MART, JOURNEY_SUMMARY
 from velolake.settings import fresh_dir
 from velolake.sources import lake
 
 
+def one_report_per_date(weather: DataFrame) -> DataFrame:
+    """The weather of each date; of several reports, the one that sorts first by the table's columns in their order."""
+    columns = [c for c in DIM_DAILY_WEATHER.column_names if c != "date"]
+    return first_per_key(weather.filter("date is not null").select("date", *columns), "date", columns)
+
+
 def journey_mart_table(facts: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per journey with calendar, station names, distance and the weather of its date.
 
@@ -28,9 +34,7 @@ def journey_mart_table(facts: DataFrame, stations: DataFrame, weather: DataFrame
     lines = stations.filter("docking_station_id is not null")
     one_line = first_per_key(lines, "docking_station_id", ["docking_station_latitude", "docking_station_longitude", "docking_station_name"])
     names = bounded_broadcast(one_line.select(F.col("docking_station_id").alias("_id"), F.col("docking_station_name").alias("_name")))
-    columns = [c for c in DIM_DAILY_WEATHER.column_names if c != "date"]
-    days = first_per_key(weather.filter("date is not null").select("date", *columns), "date", columns)
-    days = bounded_broadcast(days.select(F.col("date").alias("_date"), "conditions", "avg_temp", "precipitation", "windspeed"))
+    days = bounded_broadcast(one_report_per_date(weather).select(F.col("date").alias("_date"), "conditions", "avg_temp", "precipitation", "windspeed"))
 
     journeys = locate_journeys(facts, stations)
     for end in ("start", "end"):
@@ -47,6 +51,34 @@ def build_journey_mart(facts: DataFrame, stations: DataFrame, weather: DataFrame
     return lake.read_table(facts.sparkSession, JOURNEY_MART, root)
 
 
+def journey_summary_table(mart: DataFrame) -> DataFrame:
+    """Journeys, bikes, duration and distance by month, start station and conditions, with every subtotal.
+
+    ``by_month``, ``by_station`` and ``by_conditions`` tell what a row is
+    grouped by; the columns of the others are NULL, while NULL within a used
+    one is a value like any other.  Bikes are counted exactly: journeys are
+    first summed per bike in every grouping, so that neither the grand total
+    nor a busy station becomes one task.
+    """
+    month, station, conditions = ["rental_start_year", "rental_start_month"], ["start_station_id"], ["conditions"]
+    attributes = [*month, *station, *conditions]
+    measures = {"journeys": F.count("*"), "total_duration_seconds": F.sum("rental_duration_seconds"), "total_distance_km": F.sum("journey_distance_km")}
+    sums = [F.sum(name).alias(name) for name in measures]
+    finest = mart.groupBy(*attributes, "bike_id").agg(*[value.alias(name) for name, value in measures.items()])
+    groupings = [m + s + c + ["bike_id"] for m in (month, []) for s in (station, []) for c in (conditions, [])]
+    used = {"by_month": month, "by_station": station, "by_conditions": conditions}
+    flags = [(F.grouping(columns[0]) == 0).alias(name) for name, columns in used.items()]
+    per_bike = finest.groupingSets(groupings, *attributes, "bike_id").agg(*flags, *sums)
+    summary = per_bike.groupBy(*used, *attributes).agg(F.count("bike_id").alias("bikes"), *sums)
+    return summary.select(*JOURNEY_SUMMARY.column_names)
+
+
+def build_dashboard_summary(facts: DataFrame, stations: DataFrame, weather: DataFrame, root: str) -> DataFrame:
+    """Write the summary of the journey mart to the lake, replacing what it held, and return it read back."""
+    lake.write_table(journey_summary_table(journey_mart_table(facts, stations, weather)), JOURNEY_SUMMARY, root)
+    return lake.read_table(facts.sparkSession, JOURNEY_SUMMARY, root)
+
+
 def route_distance_lookup_join(distances: DataFrame, stations: DataFrame) -> DataFrame:
     """Each located journey's distance from the station pair lookup, beside the one computed for it.
 

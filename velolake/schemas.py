@@ -183,6 +183,45 @@ JOURNEY_MART = TableSpec(
     key="rental_id",
 )
 
+# Subtotals of the journey mart, for dashboards.
+JOURNEY_SUMMARY = TableSpec(
+    name="journey_summary",
+    lake_dir="journey_summary",
+    columns=(
+        Column("by_month", "boolean", not_null=True),
+        Column("by_station", "boolean", not_null=True),
+        Column("by_conditions", "boolean", not_null=True),
+        Column("rental_start_year", "int"),
+        Column("rental_start_month", "int"),
+        Column("start_station_id", "int"),
+        Column("conditions", "string"),
+        Column("journeys", "bigint"),
+        Column("bikes", "bigint"),
+        Column("total_duration_seconds", "bigint"),
+        Column("total_distance_km", "double"),
+    ),
+)
+
+# Departures per station and date with what was known before that date.
+DEMAND_TRAINING = TableSpec(
+    name="demand_training",
+    lake_dir="demand_training",
+    columns=(
+        Column("station_id", "int"),
+        Column("use_date", "date"),
+        Column("departures", "bigint"),
+        Column("weekday", "int"),
+        Column("month", "int"),
+        Column("conditions", "string"),
+        Column("avg_temp", "double"),
+        Column("precipitation", "double"),
+        Column("windspeed", "double"),
+        Column("departures_day_before", "bigint"),
+        Column("departures_week_before", "bigint"),
+        Column("mean_departures_28_days", "double"),
+    ),
+)
+
 # The five star-schema tables in build order (distances read the written fact
 # and station tables, so they come after both).
 STAR_SCHEMA = (
@@ -193,6 +232,8 @@ STAR_SCHEMA = (
     DIM_DAILY_WEATHER,
 )
 TABLES = {t.name: t for t in STAR_SCHEMA}
+# The tables that grow with the journeys.
+JOURNEY_TABLES = (FACT_JOURNEYS, DIM_TIME, DIM_JOURNEY_DISTANCES)
 
 FACT_COLUMNS = FACT_JOURNEYS.column_names
 DISTANCE_COLUMNS = DIM_JOURNEY_DISTANCES.column_names

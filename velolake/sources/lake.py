@@ -10,7 +10,10 @@ advisory size and no task writes a whole month alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -65,6 +68,33 @@ def clear_partitions(spark: SparkSession, spec: TableSpec, lake_root: str, keys:
         stored.coalesce(1).write.mode("overwrite").parquet(f"{table_dir(lake_root, spec)}/{folder}")
 
 
+def replace_partitions(df: DataFrame, spec: TableSpec, lake_root: str, keys: list[tuple]) -> None:
+    """Let the partitions of ``keys`` hold exactly ``df``, which must not depend on the table any more."""
+    # Partitions are few: one per calendar month.
+    filled = {tuple(row) for row in df.select(*spec.partition_by).distinct().collect()}
+    overwrite_partitions(df, spec, lake_root)
+    clear_partitions(df.sparkSession, spec, lake_root, [key for key in keys if key not in filled])
+
+
+def has_keys(columns: Sequence[str], keys: list[tuple]) -> Column:
+    """Whether the values of ``columns`` are one of ``keys``; on partition columns, it prunes folders."""
+    matches = [reduce(Column.__and__, [F.col(c).eqNullSafe(v) for c, v in zip(columns, key, strict=True)]) for key in keys]
+    return reduce(Column.__or__, matches, F.lit(False))
+
+
+def read_partitions(spark: SparkSession, spec: TableSpec, lake_root: str, keys: list[tuple]) -> DataFrame:
+    """A lake table's rows in the partitions of ``keys``; no other folder is read."""
+    stored = read_table_with_partitions(spark, spec, lake_root)
+    return stored.filter(has_keys(spec.partition_copies, keys)).select(*spec.column_names)
+
+
+def partition_files(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFrame:
+    """(year, month, files, bytes): the data files of each partition, from the folder listing alone."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_dir(lake_root, spec))
+    month = [F.col(c).cast("int").alias(name) for c, name in zip(spec.partition_copies, ("year", "month"), strict=True)]
+    return listed.groupBy(*month).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
 def read_table(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFrame:
     """A lake table's columns in stored order (partition copies left out).
 
