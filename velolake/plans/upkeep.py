@@ -49,7 +49,7 @@ def _swap_in(spark: SparkSession, spec: TableSpec, lake_root: str) -> None:
     merging = _merging(lake_root)
     if not (lake.is_complete(spark, spec, merging) and lake.table_exists(spark, spec, merging)):
         return
-    copy = lake.read_table_with_partitions(spark, spec, merging)
+    copy = spark.read.parquet(lake.table_dir(merging, spec))
     files = copy.agg(F.max("_file")).first()[0] + 1
     # Sorted by key, a file's row groups can be skipped by their statistics.
     merged = copy.repartitionById(files, "_file").sortWithinPartitions(*spec.partition_copies, spec.key).drop("_file")

@@ -105,7 +105,10 @@ def read_table(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFram
 
 
 def read_table_with_partitions(spark: SparkSession, spec: TableSpec, lake_root: str) -> DataFrame:
-    return spark.read.parquet(table_dir(lake_root, spec))
+    """As ``read_table``, with the partition copies.  The declared types are used, so a table without rows can be read too."""
+    types = {c.name: c.sql_type for c in spec.columns}
+    columns = types | {f"{c}_": types[c] for c in spec.partition_by}
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in columns.items())).parquet(table_dir(lake_root, spec))
 
 
 def is_complete(spark: SparkSession, spec: TableSpec, lake_root: str) -> bool:
