@@ -135,3 +135,18 @@ def test_reports_and_checks_read_a_configured_lake_and_leave_it_alone(spark, tin
         assert lake.read_table(spark, FACT_JOURNEYS, root).count()
     finally:
         spark.conf.unset(settings.LAKE_ROOT_CONF)
+
+
+def test_few_bikes_are_counted_exactly(spark):
+    # Made up: 4,000 groups of 15 bikes, and one whose journeys name none.
+    groups = spark.range(60_000).selectExpr("int(id % 4000) rental_start_year", "1 rental_start_month", "int(id * 7919) bike_id")
+    rows = groups.unionByName(spark.sql("SELECT -1 rental_start_year, 1 rental_start_month, CAST(NULL AS INT) bike_id"))
+    counts = sketches.approx_distinct_bikes_per_month(rows).groupBy("distinct_bikes").count().collect()
+    assert sorted(map(tuple, counts)) == [(0, 1), (15, 4000)]
+
+
+def test_ranking_leaves_nothing_cached(spark):
+    facts = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "start_station_id int, end_station_id int")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert pagerank.station_pagerank(facts, tolerance=0.01).count() == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached

@@ -88,10 +88,13 @@ def station_pagerank(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
         ).first()
+        ranks.unpersist()
         ranks = new
         dangling_mass = float(stats["dangling"] or 0.0)
         if stats["delta"] < tolerance:
             break
     else:
         raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")
-    return ranks.select(F.col("station_id").cast("int"), "rank")
+    result = ranks.select(F.col("station_id").cast("int"), "rank").checkpoint()
+    ranks.unpersist()
+    return result

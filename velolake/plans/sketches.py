@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over very large fact tables.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles keep a small
+HyperLogLog distinct counts and Greenwald-Khanna quantiles keep a small
 fixed-size sketch per group, merged map-side, so their cost does not grow with
 the number of distinct values.
 """
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+# A sketch has 2 to this power registers: counts are off by about 0.8%, and those of small sets are exact.
+REGISTERS_LOG2 = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 1000
 def approx_distinct_bikes_per_month(facts: DataFrame) -> DataFrame:
     return facts.groupBy("rental_start_year", "rental_start_month").agg(
         F.count(F.lit(1)).alias("journeys"),
-        F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("distinct_bikes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("bike_id", REGISTERS_LOG2)).alias("distinct_bikes"),
     )
 
 
