@@ -164,3 +164,13 @@ def test_columns_are_found_by_header(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(i, 7, 600, i, start, 2, end, 2012, 3, 5) for i in range(1, 5)]
     aside = spark.read.parquet(str(tmp_path / "lake" / "files_set_aside")).collect()
     assert [(r["source_file"].rsplit("/", 1)[1], r["missing_columns"]) for r in aside] == [("c.csv", ["duration", "start_date"])]
+
+
+def test_equal_times_are_written_by_several_tasks(spark, tmp_path):
+    starts = spark.range(4000).selectExpr("timestamp_ntz'2012-05-01 08:00:00' AS rental_start_date")
+    times = lake_build.time_dim_table(starts)
+    with mock.patch.object(lake, "ROWS_PER_TASK", 1000):
+        lake.write_table(times, DIM_TIME, str(tmp_path))
+    stored = lake.read_table(spark, DIM_TIME, str(tmp_path))
+    assert max(r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()) <= 2000
+    assert stored.count() == 4000 and stored.exceptAll(times).isEmpty()
