@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +120,16 @@ def test_reports_from_stored_tables_equal_lazy_reports(spark, tiny):
     m = JourneyModel.from_source(spark, tiny)
     assert stored == reports.distance_by_weather(m.located(), m.weather).collect()
     assert reports.rentals_per_month(facts).collect() == reports.rentals_per_month(m.facts).collect()
+
+
+def test_lines_are_sorted_out_as_they_are_counted_out(spark, odd):
+    lines = raw.read_journeys(spark, odd)
+    lines = lines.unionByName(lines)
+    by_order = staging.quarantine_rejected_journeys(lines)
+    rows = by_order.collect()
+    # Whole lines are aggregated only for rentals with very many of them.
+    final_plan = by_order._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortAggregate" not in final_plan
+    with mock.patch.object(staging, "MAX_SORTED_LINES", 1):
+        by_count = staging.quarantine_rejected_journeys(lines).collect()
+    assert Counter(rows) == Counter(by_count) and len(rows) > lines.count() / 2
