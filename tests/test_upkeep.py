@@ -166,6 +166,12 @@ def test_columns_are_found_by_header(spark, tmp_path):
     assert [(r["source_file"].rsplit("/", 1)[1], r["missing_columns"]) for r in aside] == [("c.csv", ["duration", "start_date"])]
 
 
+def test_copy_before_merging_has_no_folders_to_sort_for(spark, small_days):
+    upkeep._copy_crowded(spark, DIM_TIME, small_days, 2**20)
+    copied = lake.table_dir(upkeep._merging(small_days), DIM_TIME)
+    assert not any("month_=" in path for path in spark.read.parquet(copied).inputFiles())
+
+
 def test_equal_times_are_written_by_several_tasks(spark, tmp_path):
     starts = spark.range(4000).selectExpr("timestamp_ntz'2012-05-01 08:00:00' AS rental_start_date")
     times = lake_build.time_dim_table(starts)

@@ -37,7 +37,8 @@ def _copy_crowded(spark: SparkSession, spec: TableSpec, lake_root: str, file_byt
     numbered = crowded.withColumn("_row", F.monotonically_increasing_id()).join(targets, keys)
     target = (F.col("_first") + F.col("_row") % F.col("_needed")).cast("int").alias("_file")
     copy = numbered.select(*spec.column_names, *keys, target)
-    copy.write.mode("overwrite").partitionBy(*keys).parquet(lake.table_dir(_merging(lake_root), spec))
+    # Without folders per month, no task has to sort all the small files that it reads.
+    copy.write.mode("overwrite").parquet(lake.table_dir(_merging(lake_root), spec))
 
 
 def _merging(lake_root: str) -> str:
@@ -50,13 +51,15 @@ def _swap_in(spark: SparkSession, spec: TableSpec, lake_root: str) -> None:
     if not (lake.is_complete(spark, spec, merging) and lake.table_exists(spark, spec, merging)):
         return
     copy = spark.read.parquet(lake.table_dir(merging, spec))
-    files = copy.agg(F.max("_file")).first()[0] + 1
+    last = copy.agg(F.max("_file")).first()[0]
+    if last is None:
+        return
     # Sorted by key, a file's row groups can be skipped by their statistics.
-    merged = copy.repartitionById(files, "_file").sortWithinPartitions(*spec.partition_copies, spec.key).drop("_file")
+    merged = copy.repartitionById(last + 1, "_file").sortWithinPartitions(*spec.partition_copies, spec.key).drop("_file")
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_copies)
     writer.parquet(lake.table_dir(lake_root, spec))
     nothing = spark.createDataFrame([], copy.schema)
-    nothing.write.mode("overwrite").partitionBy(*spec.partition_copies).parquet(lake.table_dir(merging, spec))
+    nothing.write.mode("overwrite").parquet(lake.table_dir(merging, spec))
 
 
 def compact_lake(spark: SparkSession, lake_root: str, file_bytes: int = 128 * 2**20) -> DataFrame:
