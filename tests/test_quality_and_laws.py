@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_lake_upkeep import line
 from velolake import jobs, settings
 from velolake.plans import network, quality, sketches, staging, warehouse
 from velolake.plans.model import JourneyModel
-from velolake.schemas import TABLES
+from velolake.schemas import RAW_JOURNEY_SCHEMA, TABLES
 from velolake.sources import raw
 
 
@@ -122,9 +124,10 @@ def test_reports_from_stored_tables_equal_lazy_reports(spark, tiny):
     assert reports.rentals_per_month(facts).collect() == reports.rentals_per_month(m.facts).collect()
 
 
-def test_lines_are_sorted_out_as_they_are_counted_out(spark, odd):
-    lines = raw.read_journeys(spark, odd)
-    lines = lines.unionByName(lines)
+def test_lines_are_sorted_out_as_they_are_counted_out(spark):
+    starts = ("01/05/2012 08:00", "02/05/2012 08:00", "01/05/2011 08:00", "soon")
+    made_up = [line(i % 7 or None, starts[i % 4], dt.datetime(2012, 6, 1 + i % 3)) for i in range(200)]
+    lines = spark.createDataFrame(made_up, RAW_JOURNEY_SCHEMA)
     by_order = staging.quarantine_rejected_journeys(lines)
     rows = by_order.collect()
     # Whole lines are aggregated only for rentals with very many of them.
