@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from velolake.functions.text import code_point_length
 from velolake.schemas import TABLES
+from velolake.settings import MAX_BROADCAST_BYTES, ensure_checkpoint_dir
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -36,25 +37,58 @@ def record_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _total_and_distinct(df: DataFrame) -> DataFrame:
-    """Total rows and distinct whole rows (NULL equals NULL, NaN equals NaN) in one pass.
-
-    Rows are grouped by all columns with their multiplicity, combined
-    map-side, so many copies of one row shrink before the shuffle.  Text is
-    compared exactly, whatever collation its column has.
-    """
+def _exact_columns(df: DataFrame) -> list[Column]:
+    """All columns under neutral names, texts compared exactly, whatever collation their column has."""
     columns = []
     for i, field in enumerate(df.schema.fields):
         column = F.col(f"`{field.name}`")
         exact = F.collate(column, "UTF8_BINARY") if isinstance(field.dataType, StringType) else column
         columns.append(exact.alias(f"_{i}"))
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    return columns
+
+
+def _total_and_distinct(df: DataFrame) -> DataFrame:
+    """Total rows and distinct whole rows (NULL equals NULL, NaN equals NaN) in one pass.
+
+    Rows are grouped by all columns with their multiplicity, combined
+    map-side, so many copies of one row shrink before the shuffle.
+    """
+    groups = df.groupBy(*_exact_columns(df)).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_count"),
     )
 
 
+# Types whose equal values always have equal hashes.
+HASHABLE = (BinaryType, BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType)
+
+
+def _hash_of(columns: list[Column]) -> Column:
+    return F.xxhash64(*columns)
+
+
+def total_and_distinct_by_hash(df: DataFrame, max_repeated: int = MAX_BROADCAST_BYTES // 32) -> DataFrame:
+    """As ``_total_and_distinct``, for tables with few repeated rows: whole rows are shuffled only where their hash repeats.
+
+    A row whose hash no other row has is distinct.  The others are compared in
+    full, so rows that merely share a hash still count as different.  If more
+    than ``max_repeated`` hashes repeat, all rows are compared in full.
+    """
+    if not all(isinstance(field.dataType, HASHABLE) for field in df.schema.fields):
+        return _total_and_distinct(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.select(*_exact_columns(df))
+    hashed = rows.withColumn("_hash", _hash_of([F.col(c) for c in rows.columns]))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).filter("_n > 1").checkpoint()
+    copies, hashes = repeated.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count("*")).first()
+    if hashes > max_repeated:
+        return _total_and_distinct(df)
+    compared = hashed.join(F.broadcast(repeated.select("_hash")), "_hash", "left_semi").drop("_hash")
+    single = df.count() - copies
+    return _total_and_distinct(compared).select(*[(F.col(c) + F.lit(single)).alias(c) for c in ("row_count", "distinct_count")])
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count, distinct_count, passed = distinct_count == row_count)."""
     return _union(

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.plans.quality import _total_and_distinct, _violation, constraint_rules
+from velolake.plans.quality import _total_and_distinct, _violation, constraint_rules, total_and_distinct_by_hash
 from velolake.schemas import STAR_SCHEMA, TABLES, TableSpec
 
 DEFAULT_DATABASE = "velolake_warehouse"
@@ -157,7 +157,10 @@ CHECKS = ("row_count", "distinct_count", "count_passed", "duplicates_passed")
 
 def check_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Whether one table, of any columns, is filled and free of repeated rows."""
-    counted = _total_and_distinct(spark.table(qualified(database, table)))
+    name = qualified(database, table)
+    # Equal rows of a bucketed table share a bucket, so they are compared without a shuffle.
+    bucketed = any(c.isBucket for c in spark.catalog.listColumns(name))
+    counted = (_total_and_distinct if bucketed else total_and_distinct_by_hash)(spark.table(name))
     return counted.select(
         F.lit(table.lower()).alias("table_name"),
         "row_count",
