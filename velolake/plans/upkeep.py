@@ -111,7 +111,8 @@ def compare_lake_builds(spark: SparkSession, old_root: str, new_root: str, chang
         surplus = both.groupBy(*spec.column_names).agg(F.sum("_n").alias("_n")).filter("_n != 0")
         change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
         folder = f"{changes_dir.rstrip('/')}/{spec.name}"
-        surplus.select(*spec.column_names, change, F.abs("_n").alias("copies")).write.mode("overwrite").parquet(folder)
+        changed = surplus.select(*spec.column_names, change, F.abs("_n").alias("copies"))
+        changed.write.mode("overwrite").option("compression", lake.COMPRESSION).parquet(folder)
 
         changes = spark.read.parquet(folder)
         added, removed = (changes.filter(F.col("change") == kind) for kind in ("added", "removed"))
