@@ -12,7 +12,7 @@ import pytest
 from tests.test_lake_upkeep import contents, files, line
 from velolake import jobs, settings
 from velolake.plans import incremental, lake_build, upkeep
-from velolake.schemas import DIM_TIME, FACT_JOURNEYS, JOURNEY_TABLES, RAW_JOURNEY_SCHEMA, RAW_STATION_SCHEMA, STAR_SCHEMA
+from velolake.schemas import DIM_DOCKING_STATIONS, DIM_TIME, FACT_JOURNEYS, JOURNEY_TABLES, RAW_JOURNEY_SCHEMA, RAW_STATION_SCHEMA, STAR_SCHEMA
 from velolake.sources import lake, raw
 
 
@@ -180,3 +180,21 @@ def test_equal_times_are_written_by_several_tasks(spark, tmp_path):
     stored = lake.read_table(spark, DIM_TIME, str(tmp_path))
     assert max(r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()) <= 2000
     assert stored.count() == 4000 and stored.exceptAll(times).isEmpty()
+
+
+def test_distances_in_order_are_written_by_several_tasks(spark, tmp_path):
+    # Made-up journeys of one month between two stations.
+    root = str(tmp_path)
+    stations = "stack(2, 1, 51.5D, -0.1D, 2, 51.6D, -0.1D) AS (docking_station_id, docking_station_latitude, docking_station_longitude)"
+    empty = lake.read_or_empty(spark, DIM_DOCKING_STATIONS, root)
+    lake.write_table(empty.unionByName(spark.range(1).selectExpr(stations), allowMissingColumns=True), DIM_DOCKING_STATIONS, root)
+    journeys = spark.range(8000).selectExpr(
+        "id AS rental_id", "1 AS start_station_id", "2 AS end_station_id", "timestamp_ntz'2012-05-01 08:00:00' AS rental_start_date",
+        "2012 AS rental_start_year", "5 AS rental_start_month", "1 AS rental_start_day",
+    )
+    facts = lake.read_or_empty(spark, FACT_JOURNEYS, root).unionByName(journeys, allowMissingColumns=True)
+    lake.write_table(facts, FACT_JOURNEYS, root)
+    with mock.patch.object(lake, "ROWS_PER_TASK", 1000):
+        stored = lake_build.build_journey_distances(spark, root)
+    assert max(r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()) <= 2000
+    assert stored.count() == stored.select("rental_id").distinct().count() == 8000
