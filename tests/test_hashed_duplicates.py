@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from unittest import mock
 
 import pytest
@@ -38,3 +39,17 @@ def test_checking_a_table_shuffles_whole_rows_only_where_hashes_repeat(spark):
     checked = warehouse.check_table(spark, "hashed_check", "lines")
     assert tuple(checked.first()) == ("lines", 50, 49, True, False)
     assert "LeftSemi" in plan_of(checked)
+
+
+def test_rows_per_rental_are_compared_in_tasks_of_bounded_size(spark):
+    # Made-up journeys, of which one is stored three times and one has a second version.
+    ids = spark.range(4000).select(F.col("id").alias("rental_id"), F.lit(1).alias("bike_id"))
+    more = spark.createDataFrame([(7, 1), (7, 1), (8, 2)], ids.schema)
+    facts = {"fact_journeys": ids.unionByName(more)}
+    with mock.patch.object(quality, "ROWS_PER_TASK", 100):
+        rows, keys = quality.duplicate_rows(facts), quality.duplicate_keys(facts)
+    for checked in (rows, keys):
+        exchanges = [line for line in plan_of(checked).splitlines() if "hashpartitioning" in line]
+        assert len(exchanges) == 1 and re.search(r"hashpartitioning\(rental_id#\d+L, 41\)", exchanges[0])
+    assert tuple(rows.first()) == ("fact_journeys", 4003, 4001, False)
+    assert tuple(keys.first()) == ("fact_journeys", "rental_id", 4003, 4000, False)

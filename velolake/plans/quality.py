@@ -17,6 +17,9 @@ from velolake.functions.text import code_point_length
 from velolake.schemas import TABLES
 from velolake.settings import MAX_BROADCAST_BYTES, ensure_checkpoint_dir
 
+# Rows of a table with one row per rental that a task compares, about.
+ROWS_PER_TASK = 1_000_000
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -89,11 +92,24 @@ def total_and_distinct_by_hash(df: DataFrame, max_repeated: int = MAX_BROADCAST_
     return _total_and_distinct(compared).select(*[(F.col(c) + F.lit(single)).alias(c) for c in ("row_count", "distinct_count")])
 
 
+def _dealt_by_rental(name: str, df: DataFrame) -> DataFrame:
+    """Rows of a table that is bucketed by rental, dealt by rental to tasks of bounded size; other tables as they are.
+
+    Such rows hardly repeat, so grouping them where they are read would keep
+    nearly all rows of a task in memory, and lake files hold very many in few bytes.
+    """
+    spec = TABLES.get(name)
+    if not spec or not spec.bucket_by:
+        return df
+    tasks = max(df.count() // ROWS_PER_TASK + 1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, spec.bucket_by)
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count, distinct_count, passed = distinct_count == row_count)."""
     return _union(
         [
-            _total_and_distinct(df).select(
+            _total_and_distinct(_dealt_by_rental(name, df)).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 "distinct_count",
@@ -109,7 +125,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         key = TABLES[name].key
-        groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        groups = _dealt_by_rental(name, df).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
