@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import datetime as dt
+import io
+import re
 from collections import Counter
 from unittest import mock
 
@@ -12,7 +15,7 @@ import pytest
 from tests.test_lake_upkeep import contents, files, line
 from velolake import jobs, settings
 from velolake.plans import incremental, lake_build, upkeep
-from velolake.schemas import DIM_DOCKING_STATIONS, DIM_TIME, FACT_JOURNEYS, JOURNEY_TABLES, RAW_JOURNEY_SCHEMA, RAW_STATION_SCHEMA, STAR_SCHEMA
+from velolake.schemas import DIM_DOCKING_STATIONS, DIM_JOURNEY_DISTANCES, DIM_TIME, FACT_JOURNEYS, JOURNEY_TABLES, RAW_JOURNEY_SCHEMA, RAW_STATION_SCHEMA, STAR_SCHEMA
 from velolake.sources import lake, raw
 
 
@@ -198,3 +201,15 @@ def test_distances_in_order_are_written_by_several_tasks(spark, tmp_path):
         stored = lake_build.build_journey_distances(spark, root)
     assert max(r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()) <= 2000
     assert stored.count() == stored.select("rental_id").distinct().count() == 8000
+
+
+def test_located_journeys_of_a_load_are_counted_in_tasks_of_bounded_size(spark, tiny, tmp_path):
+    lines, stations = raw.read_journeys(spark, tiny), raw.read_station_list(spark, tiny)
+    with mock.patch.object(lake, "ROWS_PER_TASK", 50):
+        report = incremental.load_days(spark, str(tmp_path), lines, stations)
+    journeys = lake.read_table(spark, FACT_JOURNEYS, str(tmp_path)).count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        report.explain()
+    assert len(re.findall(rf"hashpartitioning\(rental_id#\d+L, {journeys // 50 + 1}\)", out.getvalue())) == 2
+    assert sum(r["distances_added"] for r in report.collect()) == lake.read_table(spark, DIM_JOURNEY_DISTANCES, str(tmp_path)).count()

@@ -183,7 +183,9 @@ def load_days(
     # From here on there is one row per day.
     received = dated.groupBy(F.unix_date("_day").alias("_order")).agg(F.count("*").alias("lines_received"))
     added = new.groupBy("_order").agg(F.count("*").alias("journeys_added"))
-    measured = staged.join(distances.select("rental_id"), "rental_id", "left_semi").groupBy("_order").agg(F.count("*").alias("distances_added"))
+    # Such narrow rows are dealt by number: by size, a task would sort very many of them.
+    ids = distances.select("rental_id").repartition(staged.count() // lake.ROWS_PER_TASK + 1, "rental_id")
+    measured = staged.join(ids, "rental_id", "left_semi").groupBy("_order").agg(F.count("*").alias("distances_added"))
     report = received.join(added, "_order", "left").join(measured, "_order", "left").na.fill(0)
     total = F.lit(before) + F.sum("journeys_added").over(Window.orderBy("_order"))
     return report.select(
